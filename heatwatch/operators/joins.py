@@ -1,0 +1,20 @@
+"""Join helpers with an explicit size check on the side that is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference tables (thresholds, departments, offsets) far below this are shipped to every task.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark df for broadcast only when it provably holds at most max_rows rows.
+
+    The check reads at most max_rows + 1 rows, so it stays cheap whatever the size. Beyond the
+    limit the frame is returned unmarked and Spark plans a shuffle join, where adaptive
+    execution can still split skewed keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
