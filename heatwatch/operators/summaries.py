@@ -143,3 +143,31 @@ def regional_daily_max(department_days: DataFrame, departments: DataFrame) -> Da
         F.when(F.max("temperature_max_c").isNotNull(), top).alias("hottest_departement"),
         F.count(F.lit(1)).alias("nb_departements"),
     )
+
+
+def approx_hot_station_counts(clean: DataFrame, threshold: float = HOT_C, rsd: float = 0.01) -> DataFrame:
+    """Per date with a reading >= threshold: estimated distinct stations, exact reading count.
+
+    approx_count_distinct is a HyperLogLog++ sketch of fixed size per group, merged across tasks,
+    with relative standard deviation rsd; small counts are exact in its sparse mode.
+    """
+    return (
+        clean.where(F.col("timestamp").isNotNull() & (F.col("t_c") >= threshold))
+        .groupBy(F.to_date("timestamp").alias("date"))
+        .agg(
+            F.approx_count_distinct("station_id", rsd).alias("nb_stations_approx"),
+            F.count(F.lit(1)).alias("nb_releves"),
+        )
+    )
+
+
+def approx_hot_day_count(clean: DataFrame, threshold: float = HOT_C, rsd: float = 0.005) -> DataFrame:
+    """Estimated number of distinct non-null dates with a reading strictly above threshold.
+
+    One HyperLogLog++ sketch for the whole table, built per task and merged: no shuffle of dates.
+    """
+    return (
+        clean.where(F.col("t_c") > threshold)
+        .select(F.to_date("timestamp").alias("date"))
+        .agg(F.approx_count_distinct("date", rsd).alias("nb_jours_approx"))
+    )

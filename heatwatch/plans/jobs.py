@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatwatch.operators import cleaning, daily, episodes, summaries
+from heatwatch.operators import cleaning, climate, daily, episodes, quality, revisions, spatial, stations, summaries
 from heatwatch.sources import tables
 
 
@@ -147,3 +147,190 @@ def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_delivery_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per station-hour, the latest delivery winning."""
     return cleaning.latest_delivery_readings(tables.load_raw(spark, data_dir))
+
+
+def _station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.station_day_values(_clean(spark, data_dir))
+
+
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.latest_delivery_readings(tables.load_raw(spark, data_dir))
+
+
+def _current_revised(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.current_revised_readings(tables.load_raw(spark, data_dir), tables.load_revisions(spark, data_dir))
+
+
+def apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current station-hour readings with the latest corrections merged in."""
+    return _current_revised(spark, data_dir).select(*revisions.REVISED_COLUMNS)
+
+
+def heatwave_episodes_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heatwave episodes on de-duplicated, corrected readings."""
+    extremes = daily.daily_station_extremes(_current_revised(spark, data_dir))
+    days = episodes.heatwave_days(extremes, tables.load_thresholds(spark, data_dir))
+    return episodes.heatwave_episodes(days).select(
+        "departement", "station_id", "station_name", "date_debut", "date_fin", "duree_jours"
+    )
+
+
+def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines failing validation, with the first reason."""
+    return quality.quarantine_bad_readings(tables.load_raw(spark, data_dir))
+
+
+def data_quality_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values, bad times and repeated lines per station."""
+    return quality.data_quality_by_station(tables.load_raw(spark, data_dir))
+
+
+def duplicate_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-hours delivered more than once, and whether their temperatures disagree."""
+    return quality.duplicate_station_hours(_clean(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late lines and longest delay per delivered file."""
+    return quality.late_arrivals(tables.load_raw(spark, data_dir))
+
+
+def quality_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values per measure and quality code."""
+    return quality.quality_code_summary(tables.load_raw(spark, data_dir))
+
+
+def tn_tx_inconsistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose minimum, maximum and instant temperature contradict each other."""
+    return quality.tn_tx_inconsistency(_clean(spark, data_dir))
+
+
+def spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly temperatures jumping away from both neighbouring hours."""
+    return quality.spike_detection(_current(spark, data_dir))
+
+
+def gap_fill_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly series with gaps of up to three hours filled linearly."""
+    return quality.gap_fill_interpolation(_current(spark, data_dir))
+
+
+def station_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages longer than a day per station."""
+    return quality.station_gaps(_clean(spark, data_dir))
+
+
+def station_hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the hours of each year with a reading, per station."""
+    return quality.station_hourly_coverage(_clean(spark, data_dir))
+
+
+def revision_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings corrected more than once with differing values."""
+    return quality.revision_conflicts(tables.load_revisions(spark, data_dir), tables.load_raw(spark, data_dir))
+
+
+def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods under each station name."""
+    return stations.station_name_history(_clean(spark, data_dir))
+
+
+def station_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station register merged with what the readings show."""
+    clean = cleaning.normalize_readings(tables.load_raw(spark, data_dir), keep=["received_at"])
+    return stations.station_register_upsert(tables.load_stations(spark, data_dir), clean)
+
+
+def unregistered_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations reporting readings but absent from the register."""
+    return stations.unregistered_stations(_clean(spark, data_dir), tables.load_stations(spark, data_dir))
+
+
+def station_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One descriptive row per reporting station."""
+    return stations.station_profile(
+        _clean(spark, data_dir),
+        tables.load_stations(spark, data_dir),
+        tables.load_departments(spark, data_dir),
+        _heatwave_days(spark, data_dir),
+    )
+
+
+def register_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations with readings outside their registered opening and closing dates."""
+    return stations.register_date_mismatch(tables.load_stations(spark, data_dir), _clean(spark, data_dir))
+
+
+def station_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three nearest other stations of each registered station."""
+    return spatial.station_neighbours(tables.load_stations(spark, data_dir))
+
+
+def heat_cluster_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of nearby stations in heatwave on the same date."""
+    return spatial.heat_cluster_components(_heatwave_days(spark, data_dir), tables.load_stations(spark, data_dir))
+
+
+def station_temperature_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest and lowest temperature ever read per station, and when."""
+    return climate.station_temperature_records(_clean(spark, data_dir))
+
+
+def hour_of_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour of the daily peak per department."""
+    return climate.hour_of_daily_max(_clean(spark, data_dir))
+
+
+def humidex_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily maximum humidex per station."""
+    return climate.humidex_daily_max(tables.load_raw(spark, data_dir))
+
+
+def tropical_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tropical nights per station and year."""
+    return climate.tropical_nights(_station_days(spark, data_dir))
+
+
+def hot_days_per_station_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hot and very hot days per station and year."""
+    return climate.hot_days_per_station_year(_station_days(spark, data_dir))
+
+
+def monthly_station_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily maximum and minimum per station and calendar month."""
+    return climate.monthly_station_climatology(_station_days(spark, data_dir))
+
+
+def station_warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warming trend of the annual mean daily maximum per station."""
+    return climate.station_warming_trend(_station_days(spark, data_dir))
+
+
+def daily_records_broken(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days beating the station's earlier record daily maximum."""
+    return climate.daily_records_broken(_station_days(spark, data_dir))
+
+
+def three_day_heat_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-day running means of daily minimum and maximum per station."""
+    return climate.three_day_heat_indicators(_station_days(spark, data_dir))
+
+
+def station_tx_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact percentiles of each station's daily maxima."""
+    return climate.station_tx_percentiles(_station_days(spark, data_dir))
+
+
+def approx_daily_max_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of daily maxima per department."""
+    return climate.approx_daily_max_quantiles(_station_days(spark, data_dir))
+
+
+def approx_hot_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct stations above 35 °C per date."""
+    return summaries.approx_hot_station_counts(_clean(spark, data_dir))
+
+
+def approx_hot_day_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct dates above 35 °C."""
+    return summaries.approx_hot_day_count(_clean(spark, data_dir))
