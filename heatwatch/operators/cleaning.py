@@ -109,3 +109,31 @@ def latest_delivery_readings(raw: DataFrame, with_humidity: bool = False) -> Dat
     if with_humidity:
         cols.append(parse_decimal(F.col("w.U")).alias("u_pct"))
     return winner.select(*cols)
+
+
+# Reference SQL (DuckDB dialect) for the clean readings, over a view named hourly_raw. It states
+# the same rules as normalize_readings and is the base of the other reference queries.
+CLEAN_READINGS_SQL = r"""
+SELECT
+  NUM_POSTE AS station_id,
+  NOM_USUEL AS station_name,
+  substr(NUM_POSTE, 1, 2) AS departement,
+  LAT, LON, ALTI,
+  ts AS "timestamp",
+  CAST(year(ts) AS INTEGER) AS "year",
+  CAST(month(ts) AS INTEGER) AS "month",
+  CAST(day(ts) AS INTEGER) AS "day",
+  CAST(hour(ts) AS INTEGER) AS "hour",
+  CASE WHEN regexp_full_match(T, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN TRY_CAST(trim(T) AS DOUBLE)
+       WHEN trim(T) = 'NaN' THEN 'NaN'::DOUBLE END AS t_c,
+  CASE WHEN regexp_full_match(TN, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN TRY_CAST(trim(TN) AS DOUBLE)
+       WHEN trim(TN) = 'NaN' THEN 'NaN'::DOUBLE END AS tn_c,
+  CASE WHEN regexp_full_match(TX, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN TRY_CAST(trim(TX) AS DOUBLE)
+       WHEN trim(TX) = 'NaN' THEN 'NaN'::DOUBLE END AS tx_c
+FROM (
+  SELECT *,
+    CASE WHEN regexp_full_match(AAAAMMJJHH, '[0-9]{10}') THEN try_strptime(AAAAMMJJHH, '%Y%m%d%H') END AS ts
+  FROM hourly_raw
+  WHERE T IS NOT NULL AND T <> '' AND TN IS NOT NULL AND TN <> '' AND TX IS NOT NULL AND TX <> ''
+)
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatwatch.functions.parsing import is_number
+from heatwatch.operators.cleaning import CLEAN_READINGS_SQL
 
 
 def with_date(readings: DataFrame) -> DataFrame:
@@ -62,3 +63,18 @@ def station_day_values(clean: DataFrame) -> DataFrame:
         .groupBy("station_id", "departement", "date")
         .agg(F.max("tx").alias("day_c"), F.min("tn").alias("night_c"))
     )
+
+
+# Reference SQL (DuckDB dialect) for the daily aggregates, over a view named hourly_raw.
+DAILY_STATION_EXTREMES_SQL = f"""
+SELECT departement, station_id, station_name, CAST("timestamp" AS DATE) AS "date",
+       max(tx_c) AS temperature_jour_c, min(tn_c) AS temperature_nuit_c
+FROM ({CLEAN_READINGS_SQL})
+GROUP BY ALL
+"""
+
+DAILY_DEPARTMENT_MAX_SQL = f"""
+SELECT departement, CAST("timestamp" AS DATE) AS "date", max(t_c) AS temperature_max_c
+FROM ({CLEAN_READINGS_SQL})
+GROUP BY ALL
+"""

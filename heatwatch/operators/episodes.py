@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
+from heatwatch.operators.daily import DAILY_STATION_EXTREMES_SQL
 from heatwatch.operators.joins import broadcast_if_small
 
 MIN_EPISODE_DAYS = 3
@@ -309,3 +310,46 @@ def department_heatwave_episodes(
         .where(F.col("duree_jours") >= min_days)
         .select("departement", "date_debut", "date_fin", "duree_jours", "mean_jour_c")
     )
+
+
+# Reference SQL (DuckDB dialect) for heatwave days and episodes, over views hourly_raw and
+# heat_thresholds.
+HEATWAVE_DAYS_SQL = f"""
+SELECT departement, station_id, station_name, "date"
+FROM ({DAILY_STATION_EXTREMES_SQL}) d
+WHERE "date" IS NOT NULL AND EXISTS (
+  SELECT 1 FROM heat_thresholds t
+  WHERE t.departement = d.departement
+    AND d."date" >= t.valid_from AND (t.valid_to IS NULL OR d."date" <= t.valid_to)
+    AND d.temperature_jour_c >= t.day_min_c AND d.temperature_nuit_c >= t.night_min_c)
+"""
+
+HEATWAVE_EPISODES_SQL = f"""
+WITH days AS ({HEATWAVE_DAYS_SQL}),
+flagged AS (
+  SELECT *, CASE WHEN "date" - lag("date") OVER w = 1 THEN 0 ELSE 1 END AS brk
+  FROM days WINDOW w AS (PARTITION BY departement, station_id ORDER BY "date", station_name)
+),
+runs AS (
+  SELECT *, sum(brk) OVER (PARTITION BY departement, station_id ORDER BY "date", station_name
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
+  FROM flagged
+)
+SELECT departement, station_id, station_name, CAST(run_id AS BIGINT) AS sequence_id,
+       min("date") AS date_debut, max("date") AS date_fin, CAST(count(*) AS BIGINT) AS duree_jours
+FROM runs
+GROUP BY departement, station_id, station_name, run_id
+HAVING count(*) >= 3
+"""
+
+LONGEST_HEATWAVE_BY_DEPARTMENT_SQL = f"""
+SELECT departement, station_id, station_name, strftime(date_debut, '%Y-%m-%d') AS date_debut,
+       strftime(date_fin, '%Y-%m-%d') AS date_fin, duree_jours
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY departement
+                               ORDER BY duree_jours DESC, date_debut, station_id, station_name) AS rang
+  FROM ({HEATWAVE_EPISODES_SQL})
+)
+WHERE rang = 1
+ORDER BY departement
+"""

@@ -60,30 +60,30 @@ def station_neighbours(
 ) -> DataFrame:
     """The k nearest other stations of each station with coordinates; ties by smaller neighbour_id.
 
-    Search rings grow 1, 2, 4, ... cells. After each ring a station is settled when it has k
-    candidates and the k-th lies strictly closer than anything outside the searched cube; only
-    unsettled stations take part in the next, wider ring. Once a ring spans the whole sphere every
-    station is a candidate, so the loop always ends with the exact answer.
+    Each pass probes the 27 cells around a station on a grid whose cells double in size from
+    cell_km. After a pass a station is settled when it has k candidates and the k-th lies
+    strictly closer than anything outside the probed cube; only unsettled stations take part in
+    the next, coarser pass. Once a cell is as wide as the sphere every station is a candidate, so
+    the loop always ends with the exact answer, after at most log2(2R / cell_km) + 1 passes. The
+    probe stays at 27 cells per station whatever the pass, so isolated stations never multiply
+    the work.
     """
-    pts = with_cells(
-        stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("station_id", "lat", "lon"),
-        cell_km,
-    )
-    others = pts.select(
-        F.col("station_id").alias("neighbour_id"),
-        F.col("lat").alias("n_lat"),
-        F.col("lon").alias("n_lon"),
-        F.col("cx").alias("n_cx"),
-        F.col("cy").alias("n_cy"),
-        F.col("cz").alias("n_cz"),
-    )
-    full_span = int(math.ceil(2 * EARTH_RADIUS_KM / cell_km)) + 1
-    pending = pts
+    base = stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("station_id", "lat", "lon")
+    pending = base
     settled: list[DataFrame] = []
-    radius = 1
+    size = cell_km
     while True:
-        last = radius >= full_span
-        probe = pending.select("*", _offsets(radius).alias("o")).select(
+        last = size >= 2 * EARTH_RADIUS_KM
+        pts = with_cells(pending, size)
+        others = with_cells(base, size).select(
+            F.col("station_id").alias("neighbour_id"),
+            F.col("lat").alias("n_lat"),
+            F.col("lon").alias("n_lon"),
+            F.col("cx").alias("n_cx"),
+            F.col("cy").alias("n_cy"),
+            F.col("cz").alias("n_cz"),
+        )
+        probe = pts.select("*", _offsets(1).alias("o")).select(
             "station_id",
             "lat",
             "lon",
@@ -102,20 +102,21 @@ def station_neighbours(
             "station_id",
             "neighbour_id",
             great_circle_km(F.col("lat"), F.col("lon"), F.col("n_lat"), F.col("n_lon")).alias("distance_km"),
-            _cube_clearance_km(radius, cell_km).alias("clearance_km"),
+            _cube_clearance_km(1, size).alias("clearance_km"),
         )
         w = Window.partitionBy("station_id").orderBy("distance_km", "neighbour_id")
         ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
         status = ranked.groupBy("station_id").agg(
             F.count(F.lit(1)).alias("n"), F.max("distance_km").alias("kth"), F.first("clearance_km").alias("clear")
         )
-        done_ids = status.where(F.lit(last) | ((F.col("n") >= k) & (F.col("kth") < F.col("clear")))).select("station_id")
-        done_ids = done_ids.checkpoint() if _has_checkpoint_dir(pending) else done_ids.cache()
+        done_ids = _materialise(
+            status.where(F.lit(last) | ((F.col("n") >= k) & (F.col("kth") < F.col("clear")))).select("station_id")
+        )
         settled.append(ranked.join(done_ids, "station_id", "left_semi").select("station_id", "neighbour_id", "rank", "distance_km"))
-        pending = pending.join(done_ids, "station_id", "left_anti")
+        pending = _materialise(pending.join(done_ids, "station_id", "left_anti"))
         if last or pending.limit(1).count() == 0:
             break
-        radius = min(radius * 2, full_span)
+        size = size * 2
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)

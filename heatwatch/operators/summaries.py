@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from heatwatch.functions.numeric import pct_half_up
 from heatwatch.functions.parsing import descending_text_key, is_number
+from heatwatch.operators.cleaning import CLEAN_READINGS_SQL
+from heatwatch.operators.daily import DAILY_DEPARTMENT_MAX_SQL
 from heatwatch.operators.joins import broadcast_if_small
 
 HOT_C = 35.0
@@ -171,3 +173,47 @@ def approx_hot_day_count(clean: DataFrame, threshold: float = HOT_C, rsd: float
         .select(F.to_date("timestamp").alias("date"))
         .agg(F.approx_count_distinct("date", rsd).alias("nb_jours_approx"))
     )
+
+
+# Reference SQL (DuckDB dialect) for the summaries, over a view named hourly_raw. Percentages are
+# rounded half up on exact integers: (hot * 20000 + total) // (2 * total) / 100.
+HOT_HOURLY_READINGS_SQL = f"""
+SELECT departement, station_id, station_name, "timestamp", t_c AS temperature_c
+FROM ({CLEAN_READINGS_SQL})
+WHERE t_c >= 35.0
+ORDER BY temperature_c DESC, "timestamp" ASC NULLS FIRST, station_id
+"""
+
+_FREQUENCY_SQL = """
+SELECT {keys}, CAST(count(*) AS BIGINT) AS nb_releves_total,
+       CAST(count(*) FILTER (WHERE t_c >= 35.0 AND decennie IS NOT NULL) AS BIGINT) AS nb_releves_ge_35c,
+       CAST((count(*) FILTER (WHERE t_c >= 35.0 AND decennie IS NOT NULL) * 20000 + count(*))
+            // (2 * count(*)) AS DOUBLE) / 100 AS frequence_releves_ge_35c_pct
+FROM (SELECT *, CAST(floor("year" / 10) * 10 AS INTEGER) AS decennie FROM ({clean}))
+GROUP BY {keys}
+"""
+
+HEAT_FREQUENCY_BY_DECADE_SQL = (
+    _FREQUENCY_SQL.format(keys="decennie", clean=CLEAN_READINGS_SQL) + "ORDER BY decennie NULLS FIRST\n"
+)
+
+DECADE_FREQUENCY_BY_DEPARTMENT_SQL = _FREQUENCY_SQL.format(keys="departement, decennie", clean=CLEAN_READINGS_SQL)
+
+TOP_HOTTEST_DAYS_SQL = f"""
+SELECT departement, strftime("date", '%Y-%m-%d') AS "date", temperature_max_c
+FROM ({DAILY_DEPARTMENT_MAX_SQL})
+ORDER BY temperature_max_c DESC NULLS LAST, "date" ASC NULLS FIRST, departement
+LIMIT 10
+"""
+
+TOP_HOTTEST_DAYS_DATED_SQL = f"""
+SELECT departement, "date", temperature_max_c AS temp_max
+FROM ({DAILY_DEPARTMENT_MAX_SQL})
+ORDER BY temperature_max_c DESC NULLS LAST, "date" ASC NULLS FIRST, departement
+LIMIT 10
+"""
+
+HOT_DAY_COUNT_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS nb_jours_t_sup_35
+FROM (SELECT DISTINCT CAST("timestamp" AS DATE) AS d FROM ({CLEAN_READINGS_SQL}) WHERE t_c > 35.0)
+"""
