@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heatwatch.operators import cleaning, climate, daily, episodes, quality, revisions, spatial, stations, summaries
-from heatwatch.sources import tables
+from heatwatch.sources import files, tables
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,3 +334,25 @@ def approx_hot_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_day_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct dates above 35 °C."""
     return summaries.approx_hot_day_count(_clean(spark, data_dir))
+
+
+def csv_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines as the nine declared text columns, selected by name."""
+    return files.with_declared_schema(tables.load_raw(spark, data_dir))
+
+
+def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings written as zstd Parquet to a new folder and read back."""
+    return files.parquet_roundtrip(_clean(spark, data_dir), files.scratch_folder(spark, "parquet-roundtrip"))
+
+
+def avro_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings written as Avro to a new folder and read back."""
+    return files.avro_roundtrip(_clean(spark, data_dir), files.scratch_folder(spark, "avro-roundtrip"))
+
+
+def parquet_partitioned_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings stored by department and year; department 13, 2000-2024 read back."""
+    path = files.scratch_folder(spark, "partitioned")
+    files.write_partitioned(_clean(spark, data_dir), path)
+    return files.read_partitioned(spark, path)
