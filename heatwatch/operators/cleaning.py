@@ -113,7 +113,7 @@ def latest_delivery_readings(raw: DataFrame, with_humidity: bool = False) -> Dat
 
 # Reference SQL (DuckDB dialect) for the clean readings, over a view named hourly_raw. It states
 # the same rules as normalize_readings and is the base of the other reference queries.
-CLEAN_READINGS_SQL = r"""
+_CLEAN_READINGS_TEMPLATE = r"""
 SELECT
   NUM_POSTE AS station_id,
   NOM_USUEL AS station_name,
@@ -129,7 +129,7 @@ SELECT
   CASE WHEN regexp_full_match(TN, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN TRY_CAST(trim(TN) AS DOUBLE)
        WHEN trim(TN) = 'NaN' THEN 'NaN'::DOUBLE END AS tn_c,
   CASE WHEN regexp_full_match(TX, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN TRY_CAST(trim(TX) AS DOUBLE)
-       WHEN trim(TX) = 'NaN' THEN 'NaN'::DOUBLE END AS tx_c
+       WHEN trim(TX) = 'NaN' THEN 'NaN'::DOUBLE END AS tx_c{extra}
 FROM (
   SELECT *,
     CASE WHEN regexp_full_match(AAAAMMJJHH, '[0-9]{10}') THEN try_strptime(AAAAMMJJHH, '%Y%m%d%H') END AS ts
@@ -137,3 +137,10 @@ FROM (
   WHERE T IS NOT NULL AND T <> '' AND TN IS NOT NULL AND TN <> '' AND TX IS NOT NULL AND TX <> ''
 )
 """
+
+CLEAN_READINGS_SQL = _CLEAN_READINGS_TEMPLATE.replace("{extra}", "")
+
+# The clean readings with their delivery and the raw temperature text, for delivery-aware queries.
+CLEAN_READINGS_DELIVERED_SQL = _CLEAN_READINGS_TEMPLATE.replace(
+    "{extra}", ", source_file, received_at, T AS t_text, TN AS tn_text, TX AS tx_text"
+)

@@ -9,7 +9,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
-    TimestampType,
 )
 
 # The nine raw columns the cleaning needs, in the order they are declared.
@@ -31,7 +30,7 @@ RAW_SCHEMA = StructType(
     ]
     + [
         StructField("source_file", StringType(), True),
-        StructField("received_at", TimestampType(), True),
+        StructField("received_at", TimestampNTZType(), True),
     ]
 )
 
