@@ -8,7 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatwatch.operators import cleaning, climate, daily, episodes, quality, revisions, spatial, stations, summaries
+from heatwatch.operators import (
+    cleaning,
+    climate,
+    daily,
+    episodes,
+    models,
+    quality,
+    revisions,
+    spatial,
+    stations,
+    summaries,
+)
 from heatwatch.sources import files, tables
 
 
@@ -356,3 +367,13 @@ def parquet_partitioned_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     path = files.scratch_folder(spark, "partitioned")
     files.write_partitioned(_clean(spark, data_dir), path)
     return files.read_partitioned(spark, path)
+
+
+def reading_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading scored against its station's hour-and-month baseline."""
+    return models.reading_anomaly_model(_clean(spark, data_dir))
+
+
+def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Climate type of each station from its monthly profile of daily maxima."""
+    return models.station_climate_clusters(_station_days(spark, data_dir))
