@@ -144,3 +144,13 @@ CLEAN_READINGS_SQL = _CLEAN_READINGS_TEMPLATE.replace("{extra}", "")
 CLEAN_READINGS_DELIVERED_SQL = _CLEAN_READINGS_TEMPLATE.replace(
     "{extra}", ", source_file, received_at, T AS t_text, TN AS tn_text, TX AS tx_text"
 )
+
+DEDUP_READINGS_SQL = "SELECT DISTINCT * FROM hourly_raw"
+
+LATEST_DELIVERY_READINGS_SQL = f"""
+SELECT station_id, station_name, departement, "timestamp", t_c, tn_c, tx_c, source_file, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id, "timestamp"
+    ORDER BY received_at DESC, source_file DESC, t_text, tn_text, tx_text) AS rn
+  FROM ({CLEAN_READINGS_DELIVERED_SQL}) WHERE "timestamp" IS NOT NULL)
+WHERE rn = 1
+"""

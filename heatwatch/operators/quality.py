@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwatch.functions.parsing import DECIMAL_PATTERN, is_blank, is_number, parse_reading_time
+from heatwatch.operators.cleaning import CLEAN_READINGS_DELIVERED_SQL, CLEAN_READINGS_SQL
 from heatwatch.operators.schema import CODED_MEASURES
 
 TEMPERATURE_TEXT = ["T", "TN", "TX"]
@@ -108,16 +109,16 @@ def late_arrivals(raw: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> D
     The delay compares wall-clock times: received_at minus the reading hour, both zone-free.
     """
     ts = parse_reading_time("AAAAMMJJHH")
-    delay_s = F.timestamp_diff("SECOND", ts, F.col("received_at"))
+    delay_us = F.timestamp_diff("MICROSECOND", ts, F.col("received_at"))
     return (
-        raw.select("source_file", delay_s.alias("delay_s"))
+        raw.select("source_file", delay_us.alias("delay_us"))
         .groupBy("source_file")
         .agg(
             F.count(F.lit(1)).alias("nb_lines"),
-            F.count_if(F.col("delay_s") > late_after_hours * 3600).alias("nb_late"),
-            F.max("delay_s").alias("max_s"),
+            F.count_if(F.col("delay_us") > late_after_hours * 3_600_000_000).alias("nb_late"),
+            F.max("delay_us").alias("max_us"),
         )
-        .select("source_file", "nb_lines", "nb_late", (F.col("max_s") / F.lit(86400.0)).alias("max_delay_days"))
+        .select("source_file", "nb_lines", "nb_late", (F.col("max_us") / F.lit(86_400_000_000.0)).alias("max_delay_days"))
     )
 
 
@@ -277,3 +278,70 @@ def revision_conflicts(revisions: DataFrame, raw: DataFrame) -> DataFrame:
         F.coalesce("target_found", F.lit(False)).alias("target_found"),
     )
 
+
+
+# Reference SQL (DuckDB dialect) for the data-quality queries, over a view named hourly_raw.
+_RAW_TIMED_SQL = r"""(SELECT *,
+  CASE WHEN regexp_full_match(AAAAMMJJHH, '[0-9]{10}') THEN try_strptime(AAAAMMJJHH, '%Y%m%d%H') END AS ts
+  FROM hourly_raw)"""
+
+_PLAIN = r"'\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*'"
+
+QUARANTINE_BAD_READINGS_SQL = f"""
+SELECT NUM_POSTE, AAAAMMJJHH, source_file, received_at, reason FROM (
+  SELECT *, CASE
+    WHEN ts IS NULL THEN 'bad_time'
+    WHEN T IS NULL OR T = '' OR TN IS NULL OR TN = '' OR TX IS NULL OR TX = '' THEN 'missing_temperature'
+    WHEN NOT (regexp_full_match(T, {_PLAIN}) AND regexp_full_match(TN, {_PLAIN}) AND regexp_full_match(TX, {_PLAIN}))
+      THEN 'bad_number'
+    WHEN CAST(trim(TN) AS DOUBLE) > CAST(trim(TX) AS DOUBLE) THEN 'tn_above_tx'
+    WHEN CAST(trim(T) AS DOUBLE) NOT BETWEEN -60 AND 60 OR CAST(trim(TN) AS DOUBLE) NOT BETWEEN -60 AND 60
+      OR CAST(trim(TX) AS DOUBLE) NOT BETWEEN -60 AND 60 THEN 'out_of_range'
+  END AS reason
+  FROM {_RAW_TIMED_SQL})
+WHERE reason IS NOT NULL
+"""
+
+DATA_QUALITY_BY_STATION_SQL = f"""
+WITH lines AS (SELECT *, count(*) AS copies FROM hourly_raw GROUP BY ALL)
+SELECT NUM_POSTE AS station_id, CAST(sum(copies) AS BIGINT) AS nb_lines,
+  sum(CASE WHEN T IS NULL OR T = '' THEN copies ELSE 0 END) * 100.0 / sum(copies) AS pct_missing_t,
+  sum(CASE WHEN U IS NULL OR U = '' THEN copies ELSE 0 END) * 100.0 / sum(copies) AS pct_missing_u,
+  sum(CASE WHEN PMER IS NULL OR PMER = '' THEN copies ELSE 0 END) * 100.0 / sum(copies) AS pct_missing_pmer,
+  CAST(sum(CASE WHEN ts IS NULL THEN copies ELSE 0 END) AS BIGINT) AS nb_bad_time,
+  CAST(sum(copies) - count(*) AS BIGINT) AS nb_repeated_lines
+FROM (SELECT *, CASE WHEN regexp_full_match(AAAAMMJJHH, '[0-9]{{10}}') THEN try_strptime(AAAAMMJJHH, '%Y%m%d%H') END AS ts
+      FROM lines)
+GROUP BY NUM_POSTE
+"""
+
+DUPLICATE_STATION_HOURS_SQL = f"""
+SELECT station_id, "timestamp", CAST(count(*) AS BIGINT) AS nb_lines,
+  CAST(count(DISTINCT t_c) + max(CASE WHEN t_c IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS nb_distinct_t,
+  count(DISTINCT t_c) + max(CASE WHEN t_c IS NULL THEN 1 ELSE 0 END) > 1 AS conflicting
+FROM ({CLEAN_READINGS_SQL}) WHERE "timestamp" IS NOT NULL
+GROUP BY station_id, "timestamp" HAVING count(*) >= 2
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT source_file, CAST(count(*) AS BIGINT) AS nb_lines,
+  CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 86400000000) AS BIGINT) AS nb_late,
+  max(epoch_us(received_at) - epoch_us(ts)) / 86400000000.0 AS max_delay_days
+FROM {_RAW_TIMED_SQL} GROUP BY source_file
+"""
+
+QUALITY_CODE_SUMMARY_SQL = (
+    "SELECT measure, quality_code, CAST(count(*) AS BIGINT) AS nb_values,\n"
+    "  count(*) * 100.0 / (SELECT count(*) FROM hourly_raw) AS pct\nFROM (\n"
+    + "\n  UNION ALL ".join(f"SELECT '{m}' AS measure, Q{m} AS quality_code FROM hourly_raw" for m in CODED_MEASURES)
+    + "\n) GROUP BY measure, quality_code\n"
+)
+
+TN_TX_INCONSISTENCY_SQL = f"""
+SELECT station_id, "timestamp", t_c, tn_c, tx_c,
+  CASE WHEN tn_c > tx_c THEN 'tn_above_tx' ELSE 't_outside_range' END AS issue
+FROM ({CLEAN_READINGS_SQL})
+WHERE t_c IS NOT NULL AND NOT isnan(t_c) AND tn_c IS NOT NULL AND NOT isnan(tn_c)
+  AND tx_c IS NOT NULL AND NOT isnan(tx_c)
+  AND (tn_c > tx_c OR t_c < tn_c OR t_c > tx_c)
+"""

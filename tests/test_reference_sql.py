@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from heatwatch.operators import cleaning, daily, episodes, summaries
+from heatwatch.operators import cleaning, daily, episodes, quality, summaries
 from heatwatch.plans import jobs
 
 from conftest import rows_of, sort_key, norm
@@ -35,6 +35,14 @@ CASES = {
     "top_hottest_days": (jobs.top_hottest_days, summaries.TOP_HOTTEST_DAYS_SQL, True),
     "top_hottest_days_dated": (jobs.top_hottest_days_dated, summaries.TOP_HOTTEST_DAYS_DATED_SQL, True),
     "hot_day_count": (jobs.hot_day_count, summaries.HOT_DAY_COUNT_SQL, True),
+    "dedup_readings": (jobs.dedup_readings, cleaning.DEDUP_READINGS_SQL, False),
+    "latest_delivery_readings": (jobs.latest_delivery_readings, cleaning.LATEST_DELIVERY_READINGS_SQL, False),
+    "quarantine_bad_readings": (jobs.quarantine_bad_readings, quality.QUARANTINE_BAD_READINGS_SQL, False),
+    "data_quality_by_station": (jobs.data_quality_by_station, quality.DATA_QUALITY_BY_STATION_SQL, False),
+    "duplicate_station_hours": (jobs.duplicate_station_hours, quality.DUPLICATE_STATION_HOURS_SQL, False),
+    "late_arrivals": (jobs.late_arrivals, quality.LATE_ARRIVALS_SQL, False),
+    "quality_code_summary": (jobs.quality_code_summary, quality.QUALITY_CODE_SUMMARY_SQL, False),
+    "tn_tx_inconsistency": (jobs.tn_tx_inconsistency, quality.TN_TX_INCONSISTENCY_SQL, False),
 }
 
 
