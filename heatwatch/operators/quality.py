@@ -345,3 +345,21 @@ WHERE t_c IS NOT NULL AND NOT isnan(t_c) AND tn_c IS NOT NULL AND NOT isnan(tn_c
   AND tx_c IS NOT NULL AND NOT isnan(tx_c)
   AND (tn_c > tx_c OR t_c < tn_c OR t_c > tx_c)
 """
+
+REVISION_CONFLICTS_SQL = """
+WITH r AS (SELECT DISTINCT revision_id, NUM_POSTE, AAAAMMJJHH, measure, value, issued_at FROM revisions),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY NUM_POSTE, AAAAMMJJHH, measure
+                               ORDER BY issued_at DESC, revision_id DESC) AS rn
+  FROM r
+)
+SELECT NUM_POSTE AS station_id, AAAAMMJJHH, measure,
+       CAST(count(DISTINCT revision_id) AS BIGINT) AS nb_revisions,
+       CAST(count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS nb_distinct_values,
+       max(CASE WHEN rn = 1 THEN value END) AS latest_value,
+       EXISTS (SELECT 1 FROM hourly_raw h WHERE h.NUM_POSTE = ranked.NUM_POSTE
+               AND h.AAAAMMJJHH = ranked.AAAAMMJJHH) AS target_found
+FROM ranked
+GROUP BY NUM_POSTE, AAAAMMJJHH, measure
+HAVING count(DISTINCT revision_id) >= 2
+"""

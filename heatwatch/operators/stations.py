@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwatch.functions.parsing import is_number
+from heatwatch.operators.cleaning import CLEAN_READINGS_DELIVERED_SQL, CLEAN_READINGS_SQL
+from heatwatch.operators.episodes import HEATWAVE_DAYS_SQL
 from heatwatch.operators.joins import broadcast_if_small
 
 
@@ -147,3 +149,80 @@ def register_date_mismatch(register: DataFrame, clean: DataFrame) -> DataFrame:
         )
         .where((F.col("nb_before") > 0) | (F.col("nb_after") > 0))
     )
+
+
+# Reference SQL (DuckDB dialect) for the station queries, over views hourly_raw, stations,
+# departments and heat_thresholds.
+STATION_NAME_HISTORY_SQL = f"""
+WITH r AS (SELECT station_id, station_name, "timestamp" FROM ({CLEAN_READINGS_SQL}) WHERE "timestamp" IS NOT NULL),
+f AS (
+  SELECT *, CASE WHEN lag(station_name) OVER w IS NULL OR lag(station_name) OVER w <> station_name
+                 THEN 1 ELSE 0 END AS brk
+  FROM r WINDOW w AS (PARTITION BY station_id ORDER BY "timestamp", station_name)
+),
+p AS (
+  SELECT *, sum(brk) OVER (PARTITION BY station_id ORDER BY "timestamp", station_name
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS period
+  FROM f
+)
+SELECT station_id, station_name, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+       CAST(count(*) AS BIGINT) AS nb_releves
+FROM p GROUP BY station_id, period, station_name
+"""
+
+STATION_REGISTER_UPSERT_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_READINGS_DELIVERED_SQL}) WHERE "timestamp" IS NOT NULL),
+seen AS (
+  SELECT station_id, min("timestamp") AS first_reading, max("timestamp") AS last_reading, count(*) AS nb
+  FROM c GROUP BY station_id
+),
+latest AS (
+  SELECT station_id, station_name FROM (
+    SELECT station_id, station_name, row_number() OVER (PARTITION BY station_id
+      ORDER BY "timestamp" DESC, received_at DESC, station_name DESC) AS rn FROM c)
+  WHERE rn = 1
+)
+SELECT coalesce(r.station_id, s.station_id) AS station_id,
+       coalesce(l.station_name, r.station_name) AS station_name,
+       coalesce(r.departement, substr(s.station_id, 1, 2)) AS departement,
+       s.first_reading, s.last_reading, CAST(coalesce(s.nb, 0) AS BIGINT) AS nb_releves,
+       r.station_id IS NOT NULL AS in_register
+FROM stations r
+FULL OUTER JOIN seen s ON r.station_id = s.station_id
+LEFT JOIN latest l ON l.station_id = s.station_id
+"""
+
+UNREGISTERED_STATIONS_SQL = f"""
+SELECT station_id, CAST(count(*) AS BIGINT) AS nb_releves, min("timestamp") AS first_reading,
+       max("timestamp") AS last_reading
+FROM ({CLEAN_READINGS_SQL})
+WHERE station_id NOT IN (SELECT station_id FROM stations)
+GROUP BY station_id
+"""
+
+STATION_PROFILE_SQL = f"""
+WITH p AS (
+  SELECT station_id, substr(station_id, 1, 2) AS departement, count(*) AS nb, min("year") AS fy,
+         max("year") AS ly, max(CASE WHEN NOT isnan(t_c) THEN t_c END) AS mx
+  FROM ({CLEAN_READINGS_SQL}) GROUP BY station_id
+),
+hw AS (SELECT station_id, count(DISTINCT "date") AS n FROM ({HEATWAVE_DAYS_SQL}) GROUP BY station_id)
+SELECT p.station_id, p.departement, d.dept_name, d.region, s.alti, s.station_kind,
+       CAST(p.nb AS BIGINT) AS nb_releves, p.fy AS first_year, p.ly AS last_year, p.mx AS max_t_c,
+       CAST(coalesce(hw.n, 0) AS BIGINT) AS nb_heatwave_days
+FROM p
+LEFT JOIN departments d ON d.departement = p.departement
+LEFT JOIN stations s ON s.station_id = p.station_id
+LEFT JOIN hw ON hw.station_id = p.station_id
+"""
+
+REGISTER_DATE_MISMATCH_SQL = f"""
+SELECT c.station_id, s.opened_on, s.closed_on, min(c."timestamp") AS first_reading,
+       max(c."timestamp") AS last_reading,
+       CAST(count(*) FILTER (WHERE CAST(c."timestamp" AS DATE) < s.opened_on) AS BIGINT) AS nb_before,
+       CAST(count(*) FILTER (WHERE CAST(c."timestamp" AS DATE) > s.closed_on) AS BIGINT) AS nb_after
+FROM ({CLEAN_READINGS_SQL}) c JOIN stations s ON s.station_id = c.station_id
+WHERE c."timestamp" IS NOT NULL
+GROUP BY c.station_id, s.opened_on, s.closed_on
+HAVING nb_before > 0 OR nb_after > 0
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from heatwatch.operators import cleaning, daily, episodes, quality, summaries
+from heatwatch.operators import cleaning, daily, episodes, quality, stations, summaries
 from heatwatch.plans import jobs
 
 from conftest import rows_of, sort_key, norm
@@ -43,6 +43,12 @@ CASES = {
     "late_arrivals": (jobs.late_arrivals, quality.LATE_ARRIVALS_SQL, False),
     "quality_code_summary": (jobs.quality_code_summary, quality.QUALITY_CODE_SUMMARY_SQL, False),
     "tn_tx_inconsistency": (jobs.tn_tx_inconsistency, quality.TN_TX_INCONSISTENCY_SQL, False),
+    "revision_conflicts": (jobs.revision_conflicts, quality.REVISION_CONFLICTS_SQL, False),
+    "station_name_history": (jobs.station_name_history, stations.STATION_NAME_HISTORY_SQL, False),
+    "station_register_upsert": (jobs.station_register_upsert, stations.STATION_REGISTER_UPSERT_SQL, False),
+    "unregistered_stations": (jobs.unregistered_stations, stations.UNREGISTERED_STATIONS_SQL, False),
+    "station_profile": (jobs.station_profile, stations.STATION_PROFILE_SQL, False),
+    "register_date_mismatch": (jobs.register_date_mismatch, stations.REGISTER_DATE_MISMATCH_SQL, False),
 }
 
 
@@ -65,8 +71,9 @@ def folder(request, data_root):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, folder, name):
     job, sql, ordered = CASES[name]
-    if not os.path.exists(os.path.join(folder, "heat_thresholds.parquet")):
-        pytest.skip("sample folder lacks the threshold table")
+    needed = ["heat_thresholds"] + (["departments"] if name == "station_profile" else [])
+    if not all(os.path.exists(os.path.join(folder, f"{t}.parquet")) for t in needed):
+        pytest.skip("sample folder lacks a table this query reads")
     got = rows_of(job(spark, folder))
     want = [tuple(norm(v) for v in r) for r in duck(folder).execute(sql).fetchall()]
     if ordered:
