@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from heatwatch.operators import cleaning, daily, episodes, quality, stations, summaries
+from heatwatch.operators import cleaning, climate, daily, episodes, quality, stations, summaries
 from heatwatch.plans import jobs
 
 from conftest import rows_of, sort_key, norm
@@ -49,6 +49,14 @@ CASES = {
     "unregistered_stations": (jobs.unregistered_stations, stations.UNREGISTERED_STATIONS_SQL, False),
     "station_profile": (jobs.station_profile, stations.STATION_PROFILE_SQL, False),
     "register_date_mismatch": (jobs.register_date_mismatch, stations.REGISTER_DATE_MISMATCH_SQL, False),
+    "station_temperature_records": (jobs.station_temperature_records, climate.STATION_TEMPERATURE_RECORDS_SQL, False),
+    "hour_of_daily_max": (jobs.hour_of_daily_max, climate.HOUR_OF_DAILY_MAX_SQL, False),
+    "tropical_nights": (jobs.tropical_nights, climate.TROPICAL_NIGHTS_SQL, False),
+    "hot_days_per_station_year": (jobs.hot_days_per_station_year, climate.HOT_DAYS_PER_STATION_YEAR_SQL, False),
+    "monthly_station_climatology": (jobs.monthly_station_climatology, climate.MONTHLY_STATION_CLIMATOLOGY_SQL, False),
+    "daily_records_broken": (jobs.daily_records_broken, climate.DAILY_RECORDS_BROKEN_SQL, False),
+    "three_day_heat_indicators": (jobs.three_day_heat_indicators, climate.THREE_DAY_HEAT_INDICATORS_SQL, False),
+    "station_tx_percentiles": (jobs.station_tx_percentiles, climate.STATION_TX_PERCENTILES_SQL, False),
 }
 
 
