@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from heatwatch.functions.parsing import is_number, parse_decimal, parse_reading_time
 from heatwatch.operators.cleaning import CLEAN_READINGS_SQL
+from heatwatch.operators.daily import DAY_VALUES_SQL
 
 HOT_DAY_C = 30.0
 VERY_HOT_DAY_C = 35.0
@@ -253,14 +254,6 @@ def humidex_daily_max(raw: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the climatology queries, over a view named hourly_raw.
-# Day values: per station and date, names pooled, the largest numeric tx_c and smallest tn_c.
-_DAY_VALUES_SQL = f"""(
-  SELECT station_id, departement, CAST("timestamp" AS DATE) AS "date",
-         max(CASE WHEN NOT isnan(tx_c) THEN tx_c END) AS day_c,
-         min(CASE WHEN NOT isnan(tn_c) THEN tn_c END) AS night_c
-  FROM ({CLEAN_READINGS_SQL}) WHERE "timestamp" IS NOT NULL
-  GROUP BY station_id, departement, CAST("timestamp" AS DATE))"""
-
 _NUMERIC_T_SQL = f"""(SELECT * FROM ({CLEAN_READINGS_SQL})
   WHERE "timestamp" IS NOT NULL AND t_c IS NOT NULL AND NOT isnan(t_c))"""
 
@@ -287,7 +280,7 @@ FROM peaks GROUP BY departement, "hour"
 TROPICAL_NIGHTS_SQL = f"""
 SELECT station_id, CAST(year("date") AS INTEGER) AS "year", CAST(count(*) AS BIGINT) AS nb_days,
        CAST(count(*) FILTER (WHERE night_c >= 20.0) AS BIGINT) AS nb_tropical_nights
-FROM {_DAY_VALUES_SQL} WHERE night_c IS NOT NULL
+FROM {DAY_VALUES_SQL} WHERE night_c IS NOT NULL
 GROUP BY station_id, year("date")
 """
 
@@ -296,14 +289,14 @@ SELECT station_id, CAST(year("date") AS INTEGER) AS "year", CAST(count(*) AS BIG
        CAST(count(*) FILTER (WHERE day_c >= 30.0) AS BIGINT) AS nb_days_ge_30,
        CAST(count(*) FILTER (WHERE day_c >= 35.0) AS BIGINT) AS nb_days_ge_35,
        max(day_c) AS max_tx_c
-FROM {_DAY_VALUES_SQL} WHERE day_c IS NOT NULL
+FROM {DAY_VALUES_SQL} WHERE day_c IS NOT NULL
 GROUP BY station_id, year("date")
 """
 
 MONTHLY_STATION_CLIMATOLOGY_SQL = f"""
 SELECT station_id, CAST(month("date") AS INTEGER) AS "month", avg(day_c) AS mean_tx_c, avg(night_c) AS mean_tn_c,
        CAST(count(*) AS BIGINT) AS nb_days, CAST(count(DISTINCT year("date")) AS BIGINT) AS nb_years
-FROM {_DAY_VALUES_SQL}
+FROM {DAY_VALUES_SQL}
 GROUP BY station_id, month("date")
 """
 
@@ -311,13 +304,13 @@ DAILY_RECORDS_BROKEN_SQL = f"""
 SELECT station_id, "date", temperature_jour_c, previous_record, nb_prior_days FROM (
   SELECT station_id, "date", day_c AS temperature_jour_c,
          max(day_c) OVER w AS previous_record, CAST(count(*) OVER w AS BIGINT) AS nb_prior_days
-  FROM {_DAY_VALUES_SQL} WHERE day_c IS NOT NULL
+  FROM {DAY_VALUES_SQL} WHERE day_c IS NOT NULL
   WINDOW w AS (PARTITION BY station_id ORDER BY "date" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 WHERE nb_prior_days >= 365 AND temperature_jour_c > previous_record
 """
 
 THREE_DAY_HEAT_INDICATORS_SQL = f"""
-WITH d AS (SELECT * FROM {_DAY_VALUES_SQL} WHERE day_c IS NOT NULL AND night_c IS NOT NULL)
+WITH d AS (SELECT * FROM {DAY_VALUES_SQL} WHERE day_c IS NOT NULL AND night_c IS NOT NULL)
 SELECT a.station_id, a."date", (a.night_c + b.night_c + c.night_c) / 3 AS ibm_n_c,
        (a.day_c + b.day_c + c.day_c) / 3 AS ibm_x_c
 FROM d a
@@ -332,6 +325,6 @@ SELECT station_id, CAST(max(n) AS BIGINT) AS nb_days,
        min(day_c) FILTER (WHERE rn >= 0.99 * n) AS p99_tx_c
 FROM (SELECT station_id, day_c, row_number() OVER (PARTITION BY station_id ORDER BY day_c) AS rn,
              count(*) OVER (PARTITION BY station_id) AS n
-      FROM {_DAY_VALUES_SQL} WHERE day_c IS NOT NULL)
+      FROM {DAY_VALUES_SQL} WHERE day_c IS NOT NULL)
 GROUP BY station_id
 """

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
-from heatwatch.operators.daily import DAILY_STATION_EXTREMES_SQL
+from heatwatch.operators.daily import DAILY_STATION_EXTREMES_SQL, DAY_VALUES_SQL
 from heatwatch.operators.joins import broadcast_if_small
 
 MIN_EPISODE_DAYS = 3
@@ -353,3 +353,92 @@ FROM (
 WHERE rang = 1
 ORDER BY departement
 """
+
+HEATWAVE_DAY_COUNTS_BY_YEAR_SQL = f"""
+SELECT departement, CAST(year("date") AS INTEGER) AS "year",
+       CAST(count(DISTINCT (station_id, "date")) AS BIGINT) AS nb_station_days,
+       CAST(count(DISTINCT station_id) AS BIGINT) AS nb_stations,
+       CAST(count(DISTINCT "date") AS BIGINT) AS nb_dates
+FROM ({HEATWAVE_DAYS_SQL}) GROUP BY departement, year("date")
+"""
+
+HEATWAVE_COUNTS_BY_DECADE_SQL = f"""
+SELECT departement, CAST(floor(year(date_debut) / 10) * 10 AS INTEGER) AS decennie,
+       CAST(count(*) AS BIGINT) AS nb_episodes, CAST(sum(duree_jours) AS BIGINT) AS nb_jours,
+       max(duree_jours) AS max_duree_jours, CAST(count(DISTINCT station_id) AS BIGINT) AS nb_stations
+FROM ({HEATWAVE_EPISODES_SQL}) GROUP BY ALL
+"""
+
+LONGEST_HEATWAVE_PER_YEAR_SQL = f"""
+SELECT departement, "year", station_id, station_name, date_debut, date_fin, duree_jours FROM (
+  SELECT *, CAST(year(date_debut) AS INTEGER) AS "year",
+         row_number() OVER (PARTITION BY departement, year(date_debut)
+                            ORDER BY duree_jours DESC, date_debut, station_id, station_name) AS rang
+  FROM ({HEATWAVE_EPISODES_SQL}))
+WHERE rang = 1
+"""
+
+EPISODE_INTENSITY_SQL = f"""
+WITH e AS ({HEATWAVE_EPISODES_SQL}),
+x AS ({DAILY_STATION_EXTREMES_SQL})
+SELECT e.departement, e.station_id, e.station_name, e.sequence_id,
+       sum(x.temperature_jour_c - t.day_min_c) AS intensity_c_days,
+       max(x.temperature_jour_c) AS peak_jour_c, avg(x.temperature_nuit_c) AS mean_nuit_c
+FROM e
+JOIN x ON x.departement = e.departement AND x.station_id = e.station_id AND x.station_name = e.station_name
+      AND x."date" BETWEEN e.date_debut AND e.date_fin
+JOIN heat_thresholds t ON t.departement = x.departement AND x."date" >= t.valid_from
+      AND (t.valid_to IS NULL OR x."date" <= t.valid_to)
+GROUP BY e.departement, e.station_id, e.station_name, e.sequence_id
+"""
+
+THRESHOLD_SENSITIVITY_SQL = f"""
+WITH offs(o) AS (VALUES (-2.0), (-1.0), (0.0), (1.0), (2.0)),
+x AS ({DAILY_STATION_EXTREMES_SQL}),
+days AS (
+  SELECT o.o, x.departement, x.station_id, x.station_name, x."date"
+  FROM x, offs o
+  WHERE x."date" IS NOT NULL AND EXISTS (
+    SELECT 1 FROM heat_thresholds t WHERE t.departement = x.departement
+      AND x."date" >= t.valid_from AND (t.valid_to IS NULL OR x."date" <= t.valid_to)
+      AND x.temperature_jour_c >= t.day_min_c + o.o AND x.temperature_nuit_c >= t.night_min_c + o.o)
+),
+flagged AS (
+  SELECT *, CASE WHEN "date" - lag("date") OVER w = 1 THEN 0 ELSE 1 END AS brk
+  FROM days WINDOW w AS (PARTITION BY o, departement, station_id ORDER BY "date", station_name)
+),
+runs AS (
+  SELECT *, sum(brk) OVER (PARTITION BY o, departement, station_id ORDER BY "date", station_name
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
+  FROM flagged
+),
+ep AS (
+  SELECT o, departement, count(*) AS n FROM runs
+  GROUP BY o, departement, station_id, station_name, run_id HAVING count(*) >= 3
+),
+frame AS (SELECT DISTINCT o.o, t.departement FROM offs o, heat_thresholds t)
+SELECT CAST(f.o AS DOUBLE) AS offset_c, f.departement, CAST(count(ep.n) AS BIGINT) AS nb_episodes,
+       CAST(max(ep.n) AS BIGINT) AS max_duree_jours, CAST(coalesce(sum(ep.n), 0) AS BIGINT) AS nb_jours
+FROM frame f LEFT JOIN ep ON ep.o = f.o AND ep.departement = f.departement
+GROUP BY f.o, f.departement
+"""
+
+DEPARTMENT_HEATWAVE_EPISODES_SQL = f"""
+WITH sv AS ({DAY_VALUES_SQL}),
+dd AS (SELECT departement, "date", avg(day_c) AS jour_c, avg(night_c) AS nuit_c FROM sv GROUP BY ALL),
+q AS (
+  SELECT * FROM dd WHERE EXISTS (
+    SELECT 1 FROM heat_thresholds t WHERE t.departement = dd.departement
+      AND dd."date" >= t.valid_from AND (t.valid_to IS NULL OR dd."date" <= t.valid_to)
+      AND dd.jour_c >= t.day_min_c AND dd.nuit_c >= t.night_min_c)
+),
+r AS (
+  SELECT *, sum(brk) OVER (PARTITION BY departement ORDER BY "date"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
+  FROM (SELECT *, CASE WHEN "date" - lag("date") OVER (PARTITION BY departement ORDER BY "date") = 1
+                       THEN 0 ELSE 1 END AS brk FROM q)
+)
+SELECT departement, min("date") AS date_debut, max("date") AS date_fin, CAST(count(*) AS BIGINT) AS duree_jours,
+       avg(jour_c) AS mean_jour_c
+FROM r GROUP BY departement, run_id HAVING count(*) >= 3
+"""

@@ -217,3 +217,32 @@ HOT_DAY_COUNT_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS nb_jours_t_sup_35
 FROM (SELECT DISTINCT CAST("timestamp" AS DATE) AS d FROM ({CLEAN_READINGS_SQL}) WHERE t_c > 35.0)
 """
+
+HEAT_SEASON_BOUNDS_SQL = f"""
+SELECT departement, CAST(year("date") AS INTEGER) AS "year", min("date") AS first_hot_date,
+       max("date") AS last_hot_date, CAST(count(*) AS BIGINT) AS nb_hot_days
+FROM ({DAILY_DEPARTMENT_MAX_SQL})
+WHERE "date" IS NOT NULL AND NOT isnan(temperature_max_c) AND temperature_max_c >= 30.0
+GROUP BY departement, year("date")
+"""
+
+HOT_READINGS_BY_MONTH_SQL = f"""
+SELECT departement, "month", CAST(count(*) AS BIGINT) AS nb_releves,
+       CAST(count(*) FILTER (WHERE t_c >= 35.0) AS BIGINT) AS nb_releves_ge_35c,
+       CAST(count(DISTINCT CASE WHEN t_c >= 35.0 THEN CAST("timestamp" AS DATE) END) AS BIGINT) AS nb_jours_ge_35c
+FROM ({CLEAN_READINGS_SQL}) WHERE "month" IS NOT NULL
+GROUP BY departement, "month"
+"""
+
+REGIONAL_DAILY_MAX_SQL = f"""
+WITH d AS (
+  SELECT r.region, m."date", m.departement, m.temperature_max_c
+  FROM ({DAILY_DEPARTMENT_MAX_SQL}) m JOIN departments r ON r.departement = m.departement
+  WHERE m."date" IS NOT NULL
+)
+SELECT region, "date", max(temperature_max_c) AS temperature_max_c,
+       min(departement) FILTER (WHERE temperature_max_c = mx) AS hottest_departement,
+       CAST(count(*) AS BIGINT) AS nb_departements
+FROM (SELECT *, max(temperature_max_c) OVER (PARTITION BY region, "date") AS mx FROM d)
+GROUP BY region, "date"
+"""

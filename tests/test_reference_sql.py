@@ -57,6 +57,19 @@ CASES = {
     "daily_records_broken": (jobs.daily_records_broken, climate.DAILY_RECORDS_BROKEN_SQL, False),
     "three_day_heat_indicators": (jobs.three_day_heat_indicators, climate.THREE_DAY_HEAT_INDICATORS_SQL, False),
     "station_tx_percentiles": (jobs.station_tx_percentiles, climate.STATION_TX_PERCENTILES_SQL, False),
+    "heat_season_bounds": (jobs.heat_season_bounds, summaries.HEAT_SEASON_BOUNDS_SQL, False),
+    "hot_readings_by_month": (jobs.hot_readings_by_month, summaries.HOT_READINGS_BY_MONTH_SQL, False),
+    "regional_daily_max": (jobs.regional_daily_max, summaries.REGIONAL_DAILY_MAX_SQL, False),
+    "heatwave_day_counts_by_year": (jobs.heatwave_day_counts_by_year, episodes.HEATWAVE_DAY_COUNTS_BY_YEAR_SQL, False),
+    "heatwave_counts_by_decade": (jobs.heatwave_counts_by_decade, episodes.HEATWAVE_COUNTS_BY_DECADE_SQL, False),
+    "longest_heatwave_per_year": (jobs.longest_heatwave_per_year, episodes.LONGEST_HEATWAVE_PER_YEAR_SQL, False),
+    "episode_intensity": (jobs.episode_intensity, episodes.EPISODE_INTENSITY_SQL, False),
+    "threshold_sensitivity": (jobs.threshold_sensitivity, episodes.THRESHOLD_SENSITIVITY_SQL, False),
+    "department_heatwave_episodes": (
+        jobs.department_heatwave_episodes,
+        episodes.DEPARTMENT_HEATWAVE_EPISODES_SQL,
+        False,
+    ),
 }
 
 
@@ -79,7 +92,7 @@ def folder(request, data_root):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, folder, name):
     job, sql, ordered = CASES[name]
-    needed = ["heat_thresholds"] + (["departments"] if name == "station_profile" else [])
+    needed = ["heat_thresholds"] + (["departments"] if name in ("station_profile", "regional_daily_max") else [])
     if not all(os.path.exists(os.path.join(folder, f"{t}.parquet")) for t in needed):
         pytest.skip("sample folder lacks a table this query reads")
     got = rows_of(job(spark, folder))
