@@ -328,3 +328,32 @@ FROM (SELECT station_id, day_c, row_number() OVER (PARTITION BY station_id ORDER
       FROM {DAY_VALUES_SQL} WHERE day_c IS NOT NULL)
 GROUP BY station_id
 """
+
+HUMIDEX_DAILY_MAX_SQL = r"""
+WITH l AS (
+  SELECT NUM_POSTE AS station_id, ts,
+    CASE WHEN regexp_full_match(T, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(trim(T) AS DOUBLE) END AS t,
+    CASE WHEN regexp_full_match(TD, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN CAST(trim(TD) AS DOUBLE) END AS td
+  FROM (SELECT *, CASE WHEN regexp_full_match(AAAAMMJJHH, '[0-9]{10}') THEN try_strptime(AAAAMMJJHH, '%Y%m%d%H') END AS ts
+        FROM hourly_raw)
+),
+x AS (
+  SELECT station_id, CAST(ts AS DATE) AS d, hour(ts) AS h, t,
+    t + 0.5555::DOUBLE * (6.11::DOUBLE * exp(5417.7530::DOUBLE * (1.0::DOUBLE / 273.16::DOUBLE - 1.0::DOUBLE / (273.15::DOUBLE + td))) - 10.0::DOUBLE) AS hx
+  FROM l WHERE ts IS NOT NULL AND t IS NOT NULL AND td IS NOT NULL
+)
+SELECT station_id, d AS "date", max(hx) AS humidex_max, max(t) FILTER (WHERE hx = mx) AS t_at_max,
+       CAST(count(DISTINCT h) AS BIGINT) AS nb_hours
+FROM (SELECT *, max(hx) OVER (PARTITION BY station_id, d) AS mx FROM x)
+GROUP BY station_id, d
+"""
+
+STATION_WARMING_TREND_SQL = f"""
+WITH y AS (
+  SELECT station_id, year("date") AS yr, avg(day_c) AS m, count(*) AS n
+  FROM {DAY_VALUES_SQL} WHERE day_c IS NOT NULL GROUP BY station_id, year("date")
+)
+SELECT station_id, CAST(count(*) AS BIGINT) AS nb_years, regr_slope(m, yr) * 10 AS slope_c_per_decade,
+       avg(m) AS mean_tx_c
+FROM y WHERE n >= 300 GROUP BY station_id HAVING count(*) >= 10
+"""

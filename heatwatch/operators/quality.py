@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwatch.functions.parsing import DECIMAL_PATTERN, is_blank, is_number, parse_reading_time
-from heatwatch.operators.cleaning import CLEAN_READINGS_DELIVERED_SQL, CLEAN_READINGS_SQL
+from heatwatch.operators.cleaning import CLEAN_READINGS_DELIVERED_SQL, CLEAN_READINGS_SQL, LATEST_DELIVERY_READINGS_SQL
 from heatwatch.operators.schema import CODED_MEASURES
 
 TEMPERATURE_TEXT = ["T", "TN", "TX"]
@@ -363,3 +363,47 @@ FROM ranked
 GROUP BY NUM_POSTE, AAAAMMJJHH, measure
 HAVING count(DISTINCT revision_id) >= 2
 """
+
+STATION_GAPS_SQL = f"""
+WITH h AS (SELECT DISTINCT station_id, "timestamp" FROM ({CLEAN_READINGS_SQL}) WHERE "timestamp" IS NOT NULL),
+p AS (SELECT station_id, lag("timestamp") OVER (PARTITION BY station_id ORDER BY "timestamp") AS gs,
+             "timestamp" AS ge FROM h)
+SELECT station_id, gs AS gap_start, ge AS gap_end, CAST(date_diff('hour', gs, ge) - 1 AS BIGINT) AS missing_hours
+FROM p WHERE gs IS NOT NULL AND ge - gs > INTERVAL 24 HOUR
+"""
+
+STATION_HOURLY_COVERAGE_SQL = f"""
+SELECT station_id, CAST(year("timestamp") AS INTEGER) AS "year", CAST(count(DISTINCT "timestamp") AS BIGINT) AS nb_hours,
+       CAST(CASE WHEN (year("timestamp") % 4 = 0 AND year("timestamp") % 100 <> 0) OR year("timestamp") % 400 = 0
+            THEN 8784 ELSE 8760 END AS INTEGER) AS hours_in_year,
+       count(DISTINCT "timestamp") * 100.0 / CASE WHEN (year("timestamp") % 4 = 0 AND year("timestamp") % 100 <> 0)
+            OR year("timestamp") % 400 = 0 THEN 8784 ELSE 8760 END AS coverage_pct
+FROM ({CLEAN_READINGS_SQL}) WHERE "timestamp" IS NOT NULL
+GROUP BY station_id, year("timestamp")
+"""
+
+_CURRENT_NUMERIC_SQL = f"""(SELECT station_id, "timestamp", t_c FROM ({LATEST_DELIVERY_READINGS_SQL})
+  WHERE t_c IS NOT NULL AND NOT isnan(t_c))"""
+
+SPIKE_DETECTION_SQL = f"""
+WITH c AS {_CURRENT_NUMERIC_SQL}
+SELECT c.station_id, c."timestamp", c.t_c, p.t_c AS prev_t_c, n.t_c AS next_t_c
+FROM c
+JOIN c p ON p.station_id = c.station_id AND p."timestamp" = c."timestamp" - INTERVAL 1 HOUR
+JOIN c n ON n.station_id = c.station_id AND n."timestamp" = c."timestamp" + INTERVAL 1 HOUR
+WHERE (c.t_c - p.t_c > 10.0 AND c.t_c - n.t_c > 10.0) OR (p.t_c - c.t_c > 10.0 AND n.t_c - c.t_c > 10.0)
+"""
+
+GAP_FILL_INTERPOLATION_SQL = f"""
+WITH c AS {_CURRENT_NUMERIC_SQL},
+nx AS (
+  SELECT *, lead("timestamp") OVER w AS nts, lead(t_c) OVER w AS nt
+  FROM c WINDOW w AS (PARTITION BY station_id ORDER BY "timestamp")
+)
+SELECT station_id, "timestamp", t_c, false AS filled FROM c
+UNION ALL
+SELECT station_id, "timestamp" + to_hours(k) AS "timestamp",
+       t_c + (nt - t_c) * (CAST(k AS DOUBLE) / date_diff('hour', "timestamp", nts)) AS t_c, true AS filled
+FROM nx CROSS JOIN (SELECT unnest([1, 2, 3]) AS k) r
+WHERE nts IS NOT NULL AND date_diff('hour', "timestamp", nts) <= 4 AND k < date_diff('hour', "timestamp", nts)
+"""

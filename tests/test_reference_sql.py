@@ -65,6 +65,12 @@ CASES = {
     "longest_heatwave_per_year": (jobs.longest_heatwave_per_year, episodes.LONGEST_HEATWAVE_PER_YEAR_SQL, False),
     "episode_intensity": (jobs.episode_intensity, episodes.EPISODE_INTENSITY_SQL, False),
     "threshold_sensitivity": (jobs.threshold_sensitivity, episodes.THRESHOLD_SENSITIVITY_SQL, False),
+    "station_gaps": (jobs.station_gaps, quality.STATION_GAPS_SQL, False),
+    "station_hourly_coverage": (jobs.station_hourly_coverage, quality.STATION_HOURLY_COVERAGE_SQL, False),
+    "spike_detection": (jobs.spike_detection, quality.SPIKE_DETECTION_SQL, False),
+    "gap_fill_interpolation": (jobs.gap_fill_interpolation, quality.GAP_FILL_INTERPOLATION_SQL, False),
+    "humidex_daily_max": (jobs.humidex_daily_max, climate.HUMIDEX_DAILY_MAX_SQL, False),
+    "station_warming_trend": (jobs.station_warming_trend, climate.STATION_WARMING_TREND_SQL, False),
     "department_heatwave_episodes": (
         jobs.department_heatwave_episodes,
         episodes.DEPARTMENT_HEATWAVE_EPISODES_SQL,
