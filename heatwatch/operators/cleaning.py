@@ -78,7 +78,8 @@ LATEST_COLUMNS = [
 def latest_delivery_readings(raw: DataFrame, with_humidity: bool = False) -> DataFrame:
     """One reading per station-hour: the most recently delivered clean reading wins.
 
-    Ties go to the larger source_file, then to the smaller T, TN, TX text. Lines dropped by the
+    Ties go to the larger source_file, then to the smaller T, TN, TX text, then to the smaller U
+    text (a missing U last) and station name, so the pick never depends on task order. Lines dropped by the
     cleaning never win. Expressed as a grouped max_by, which Spark aggregates partially before
     shuffling on (station_id, timestamp): the many deliveries of one key are reduced map-side,
     and hashing on the hour spreads even the busiest station over all tasks.
@@ -101,6 +102,8 @@ def latest_delivery_readings(raw: DataFrame, with_humidity: bool = False) -> Dat
         descending_text_key("T"),
         descending_text_key("TN"),
         descending_text_key("TX"),
+        descending_text_key("U"),
+        descending_text_key("station_name"),
     )
     winner = clean.groupBy("station_id", "timestamp").agg(
         F.max_by(F.struct(*payload), order).alias("w")
@@ -142,7 +145,7 @@ CLEAN_READINGS_SQL = _CLEAN_READINGS_TEMPLATE.replace("{extra}", "")
 
 # The clean readings with their delivery and the raw temperature text, for delivery-aware queries.
 CLEAN_READINGS_DELIVERED_SQL = _CLEAN_READINGS_TEMPLATE.replace(
-    "{extra}", ", source_file, received_at, T AS t_text, TN AS tn_text, TX AS tx_text"
+    "{extra}", ", source_file, received_at, T AS t_text, TN AS tn_text, TX AS tx_text, U AS u_text"
 )
 
 DEDUP_READINGS_SQL = "SELECT DISTINCT * FROM hourly_raw"
@@ -150,7 +153,7 @@ DEDUP_READINGS_SQL = "SELECT DISTINCT * FROM hourly_raw"
 LATEST_DELIVERY_READINGS_SQL = f"""
 SELECT station_id, station_name, departement, "timestamp", t_c, tn_c, tx_c, source_file, received_at FROM (
   SELECT *, row_number() OVER (PARTITION BY station_id, "timestamp"
-    ORDER BY received_at DESC, source_file DESC, t_text, tn_text, tx_text) AS rn
+    ORDER BY received_at DESC, source_file DESC, t_text, tn_text, tx_text, u_text NULLS LAST, station_name) AS rn
   FROM ({CLEAN_READINGS_DELIVERED_SQL}) WHERE "timestamp" IS NOT NULL)
 WHERE rn = 1
 """

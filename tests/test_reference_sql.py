@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from heatwatch.operators import cleaning, climate, daily, episodes, quality, stations, summaries
+from heatwatch.operators import cleaning, climate, daily, episodes, quality, revisions, stations, summaries
 from heatwatch.plans import jobs
 
 from conftest import rows_of, sort_key, norm
@@ -71,6 +71,8 @@ CASES = {
     "gap_fill_interpolation": (jobs.gap_fill_interpolation, quality.GAP_FILL_INTERPOLATION_SQL, False),
     "humidex_daily_max": (jobs.humidex_daily_max, climate.HUMIDEX_DAILY_MAX_SQL, False),
     "station_warming_trend": (jobs.station_warming_trend, climate.STATION_WARMING_TREND_SQL, False),
+    "apply_revisions": (jobs.apply_revisions, revisions.APPLY_REVISIONS_SQL, False),
+    "heatwave_episodes_current": (jobs.heatwave_episodes_current, revisions.HEATWAVE_EPISODES_CURRENT_SQL, False),
     "department_heatwave_episodes": (
         jobs.department_heatwave_episodes,
         episodes.DEPARTMENT_HEATWAVE_EPISODES_SQL,
