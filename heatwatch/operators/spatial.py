@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwatch.functions.numeric import EARTH_RADIUS_KM, great_circle_km
+from heatwatch.operators.episodes import HEATWAVE_DAYS_SQL
 
 NEIGHBOURS_K = 3
 NEIGHBOUR_CELL_KM = 50.0
@@ -180,3 +181,47 @@ def heat_cluster_components(
 def _materialise(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint when the session has a checkpoint folder."""
     return df.checkpoint() if _has_checkpoint_dir(df) else df.cache()
+
+
+# Reference SQL (DuckDB dialect) for the spatial queries, over views stations, hourly_raw and
+# heat_thresholds. They compare every pair of stations (of a date), which states the result
+# plainly but grows with the square of the stations: a check, not a plan for large data.
+def _haversine_sql(a: str, b: str) -> str:
+    return (
+        f"2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians({b}.lat) - radians({a}.lat)) / 2), 2)"
+        f" + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin((radians({b}.lon) - radians({a}.lon)) / 2), 2))))"
+    )
+
+
+STATION_NEIGHBOURS_SQL = f"""
+WITH s AS (SELECT station_id, lat, lon FROM stations WHERE lat IS NOT NULL AND lon IS NOT NULL),
+p AS (
+  SELECT a.station_id, b.station_id AS neighbour_id, {_haversine_sql("a", "b")} AS distance_km
+  FROM s a JOIN s b ON a.station_id <> b.station_id
+)
+SELECT station_id, neighbour_id, CAST(rnk AS INTEGER) AS "rank", distance_km FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY distance_km, neighbour_id) AS rnk FROM p)
+WHERE rnk <= 3
+"""
+
+HEAT_CLUSTER_COMPONENTS_SQL = f"""
+WITH RECURSIVE nodes AS (
+  SELECT DISTINCT h."date", h.station_id, s.lat, s.lon
+  FROM ({HEATWAVE_DAYS_SQL}) h JOIN stations s ON s.station_id = h.station_id
+  WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL
+),
+edges AS (
+  SELECT a."date", a.station_id AS x, b.station_id AS y
+  FROM nodes a JOIN nodes b ON a."date" = b."date" AND a.station_id <> b.station_id
+  WHERE {_haversine_sql("a", "b")} <= 50.0
+),
+reach("date", station_id, label) AS (
+  SELECT "date", station_id, station_id FROM nodes
+  UNION
+  SELECT e."date", e.y, r.label FROM reach r JOIN edges e ON e."date" = r."date" AND e.x = r.station_id
+),
+comp AS (SELECT "date", station_id, min(label) AS component_id FROM reach GROUP BY "date", station_id)
+SELECT "date", station_id, component_id,
+       CAST(count(*) OVER (PARTITION BY "date", component_id) AS BIGINT) AS component_size
+FROM comp
+"""

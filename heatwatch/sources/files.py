@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwatch.operators.cleaning import normalize_readings
+from heatwatch.operators.cleaning import CLEAN_READINGS_SQL, normalize_readings
 from heatwatch.operators.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DECLARED_RAW_SCHEMA, REQUIRED_RAW_COLUMNS
 
 CSV_OPTIONS = {"sep": ";", "header": "true", "inferSchema": "false", "enforceSchema": "false"}
@@ -214,3 +214,11 @@ def format_figures(copies: dict[str, DataFrame], threshold: float = 35.0) -> Dat
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect), over a view named hourly_raw.
+CSV_DECLARED_SCHEMA_SQL = "SELECT NUM_POSTE, NOM_USUEL, LAT, LON, ALTI, AAAAMMJJHH, T, TN, TX FROM hourly_raw"
+
+PARQUET_PARTITIONED_SCAN_SQL = f"""
+SELECT * FROM ({CLEAN_READINGS_SQL}) WHERE departement IN ('13') AND "year" BETWEEN 2000 AND 2024
+"""

@@ -7,7 +7,8 @@ import os
 import duckdb
 import pytest
 
-from heatwatch.operators import cleaning, climate, daily, episodes, quality, revisions, stations, summaries
+from heatwatch.operators import cleaning, climate, daily, episodes, quality, revisions, spatial, stations, summaries
+from heatwatch.sources import files
 from heatwatch.plans import jobs
 
 from conftest import rows_of, sort_key, norm
@@ -71,6 +72,10 @@ CASES = {
     "gap_fill_interpolation": (jobs.gap_fill_interpolation, quality.GAP_FILL_INTERPOLATION_SQL, False),
     "humidex_daily_max": (jobs.humidex_daily_max, climate.HUMIDEX_DAILY_MAX_SQL, False),
     "station_warming_trend": (jobs.station_warming_trend, climate.STATION_WARMING_TREND_SQL, False),
+    "station_neighbours": (jobs.station_neighbours, spatial.STATION_NEIGHBOURS_SQL, False),
+    "heat_cluster_components": (jobs.heat_cluster_components, spatial.HEAT_CLUSTER_COMPONENTS_SQL, False),
+    "csv_declared_schema": (jobs.csv_declared_schema, files.CSV_DECLARED_SCHEMA_SQL, False),
+    "parquet_partitioned_scan": (jobs.parquet_partitioned_scan, files.PARQUET_PARTITIONED_SCAN_SQL, False),
     "apply_revisions": (jobs.apply_revisions, revisions.APPLY_REVISIONS_SQL, False),
     "heatwave_episodes_current": (jobs.heatwave_episodes_current, revisions.HEATWAVE_EPISODES_CURRENT_SQL, False),
     "department_heatwave_episodes": (
