@@ -377,3 +377,13 @@ def reading_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Climate type of each station from its monthly profile of daily maxima."""
     return models.station_climate_clusters(_station_days(spark, data_dir))
+
+
+def next_day_tmax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day maximum forecast per station, trained before 2015 and scored 2015-2024."""
+    return models.next_day_tmax_forecast(_station_days(spark, data_dir))
+
+
+def heatwave_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heatwave-day probability per station-date from the three previous dates."""
+    return models.heatwave_day_classifier(_station_days(spark, data_dir), _heatwave_days(spark, data_dir))
