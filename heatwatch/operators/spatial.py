@@ -19,6 +19,8 @@ from heatwatch.operators.episodes import HEATWAVE_DAYS_SQL
 
 NEIGHBOURS_K = 3
 NEIGHBOUR_CELL_KM = 50.0
+# Factor by which the cells of the neighbour search widen from one pass to the next.
+GROWTH = 4
 CLUSTER_LINK_KM = 50.0
 
 
@@ -61,11 +63,11 @@ def station_neighbours(
 ) -> DataFrame:
     """The k nearest other stations of each station with coordinates; ties by smaller neighbour_id.
 
-    Each pass probes the 27 cells around a station on a grid whose cells double in size from
-    cell_km. After a pass a station is settled when it has k candidates and the k-th lies
+    Each pass probes the 27 cells around a station on a grid whose cells grow GROWTH-fold in size
+    from cell_km. After a pass a station is settled when it has k candidates and the k-th lies
     strictly closer than anything outside the probed cube; only unsettled stations take part in
     the next, coarser pass. Once a cell is as wide as the sphere every station is a candidate, so
-    the loop always ends with the exact answer, after at most log2(2R / cell_km) + 1 passes. The
+    the loop always ends with the exact answer, after at most log4(2R / cell_km) + 1 passes. The
     probe stays at 27 cells per station whatever the pass, so isolated stations never multiply
     the work.
     """
@@ -117,7 +119,7 @@ def station_neighbours(
         pending = _materialise(pending.join(done_ids, "station_id", "left_anti"))
         if last or pending.limit(1).count() == 0:
             break
-        size = size * 2
+        size = size * GROWTH
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
@@ -179,8 +181,17 @@ def heat_cluster_components(
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint when the session has a checkpoint folder."""
-    return df.checkpoint() if _has_checkpoint_dir(df) else df.cache()
+    """Cut lineage with a reliable checkpoint when the session has a checkpoint folder.
+
+    The frame is persisted while it is checkpointed, so it is computed once rather than once for
+    the checkpoint files and once more for the count that triggers them.
+    """
+    if not _has_checkpoint_dir(df):
+        return df.cache()
+    df.persist()
+    out = df.checkpoint()
+    df.unpersist()
+    return out
 
 
 # Reference SQL (DuckDB dialect) for the spatial queries, over views stations, hourly_raw and
