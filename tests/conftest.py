@@ -5,7 +5,6 @@ TEST_DATA_DIR names the folder that holds the sf0.001, sf0.01 and sf0.1 sample f
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -44,20 +43,3 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
-
-
-def norm(v):
-    """Comparable form of a cell: floats rounded to 9 places, NaN as a marker string."""
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 9)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(norm(v) for v in r) for r in df.collect()]
-
-
-def sort_key(row: tuple):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)

@@ -11,7 +11,7 @@ from heatwatch.operators import cleaning, climate, daily, episodes, quality, rev
 from heatwatch.sources import files
 from heatwatch.plans import jobs
 
-from conftest import rows_of, sort_key, norm
+from result_rows import norm, rows_of, sort_key
 
 TABLES = ["hourly_raw", "revisions", "stations", "departments", "heat_thresholds"]
 
