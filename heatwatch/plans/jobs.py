@@ -20,7 +20,7 @@ from heatwatch.operators import (
     stations,
     summaries,
 )
-from heatwatch.sources import files, tables
+from heatwatch.sources import files, tables, workspace
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,17 +354,17 @@ def csv_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings written as zstd Parquet to a new folder and read back."""
-    return files.parquet_roundtrip(_clean(spark, data_dir), files.scratch_folder(spark, "parquet-roundtrip"))
+    return files.parquet_roundtrip(_clean(spark, data_dir), workspace.scratch_folder(spark, "parquet-roundtrip"))
 
 
 def avro_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings written as Avro to a new folder and read back."""
-    return files.avro_roundtrip(_clean(spark, data_dir), files.scratch_folder(spark, "avro-roundtrip"))
+    return files.avro_roundtrip(_clean(spark, data_dir), workspace.scratch_folder(spark, "avro-roundtrip"))
 
 
 def parquet_partitioned_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings stored by department and year; department 13, 2000-2024 read back."""
-    path = files.scratch_folder(spark, "partitioned")
+    path = workspace.scratch_folder(spark, "partitioned")
     files.write_partitioned(_clean(spark, data_dir), path)
     return files.read_partitioned(spark, path)
 

@@ -145,27 +145,6 @@ def read_partitioned(
     )
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the session's checkpoint directory for copies a job writes.
-
-    The checkpoint directory is the shared, reliable folder the cluster names for intermediate
-    data. On a local master without one (a single machine, as in tests) a temporary folder is
-    set as the checkpoint directory first; on a cluster an unset directory is an error.
-    """
-    import uuid
-
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder for the copies this job writes")
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="heatwatch-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir()
-    return f"{base.rstrip('/')}/heatwatch/{name}-{uuid.uuid4().hex}"
-
-
 def heat_report(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The four report answers over stored clean readings, one JSON line per answer row.
 

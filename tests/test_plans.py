@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from heatwatch.plans import jobs
-from heatwatch.sources import files
+from heatwatch.sources import files, workspace
 
 
 def plan(df) -> str:
@@ -26,7 +26,7 @@ def test_top_days_is_top_k(spark, sf001):
 
 
 def test_partitioned_read_prunes(spark, sf001):
-    path = files.scratch_folder(spark, "pruning")
+    path = workspace.scratch_folder(spark, "pruning")
     files.write_partitioned(jobs.normalize_readings(spark, sf001), path)
     df = files.read_partitioned(spark, path, ["13"], 2000, 2024)
     p = plan(df)
