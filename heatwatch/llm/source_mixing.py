@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from heatwatch.llm import flat
 from heatwatch.sources.workspace import stored
 
+# Documents of one source and length are ranked in so many slices, so that no task ranks all of them.
 SLICES = 256
 KNAPSACK_WORDS = 1 << 16
 
@@ -122,18 +123,17 @@ def mix(
     )
     budgets = {i: budget for i, *_, budget in numbered}
 
-    def choose(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values(["size", "slice"])
-        by_size = cells.groupby("size")["rows"]
-        counts = by_size.sum()
-        take = documents_by_size(counts.index.to_numpy(), counts.to_numpy(), budgets[cells["source_no"].iloc[0]])
-        before = by_size.cumsum() - cells["rows"]
-        share = cells["size"].map(pd.Series(take, counts.index)) - before
-        return cells.assign(taken=share.clip(0, cells["rows"])).drop(columns="rows").query("taken > 0")
+    def choose(lengths: pd.DataFrame) -> pd.DataFrame:
+        lengths = lengths.sort_values("size")
+        return lengths.assign(rows=documents_by_size(lengths["size"].to_numpy(), lengths["rows"].to_numpy(), budgets[lengths["source_no"].iloc[0]]))
 
-    key = ["source_no", "size", "slice"]
+    length, key = ["source_no", "size"], ["source_no", "size", "slice"]
     cells = rows.groupBy(*key).agg(F.count("*").alias("rows"))
-    chosen = cells.groupBy("source_no").applyInPandas(choose, "source_no int, size long, slice long, taken long")
+    lengths = rows.groupBy(*length).agg(F.count("*").alias("rows"))
+    chosen = lengths.groupBy("source_no").applyInPandas(choose, "source_no int, size long, rows long").withColumnRenamed("rows", "wanted")
+    before = F.sum("rows").over(Window.partitionBy(*length).orderBy("slice")) - F.col("rows")
+    taken = F.least(F.col("wanted") - F.col("before"), F.col("rows"))
+    chosen = cells.withColumn("before", before).join(chosen, length).where("wanted > before").select(*key, taken.alias("taken"))
     place = F.row_number().over(Window.partitionBy(*key).orderBy("order", "doc_id"))
     extra = (F.col("place") <= F.coalesce("taken", F.lit(0))).cast("int")
     return (
