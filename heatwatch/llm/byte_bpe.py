@@ -9,10 +9,12 @@ which a heap gives in logarithmic time whatever the length.
 from __future__ import annotations
 
 import base64
-import heapq
+import hashlib
 import os
 from array import array
 from collections.abc import Callable
+from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -23,66 +25,61 @@ from pyspark.sql import functions as F
 
 # How texts are cut for the rank tables of the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
+def read_ranks(lines: bytes) -> dict[bytes, int]:
     """Tokens and their ranks, from lines of a base64 token and its rank."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
 class PerfectHash:
     """A minimal perfect hash of fixed keys: each has a slot of its own and no slot is empty.
 
-    Keys share a bucket by one part of their hash. Buckets are placed from the fullest on, each by
-    the first step that sends all its keys to free slots; a bucket of one key names its slot.
+    Keys share a bucket by their hash. Buckets are placed from the fullest on, each by the first seed
+    (step) whose hashes send all its keys to free slots; a bucket of one key names its slot.
     """
 
     def __init__(self, values: dict[bytes, int]):
         self.size = len(values)
-        buckets: dict[int, list[tuple[int, bytes]]] = {}
+        buckets: dict[int, list[bytes]] = {}
         for key in values:
-            h = xxhash.xxh3_64_intdigest(key)
-            buckets.setdefault(h % self.size, []).append((h, key))
+            buckets.setdefault(xxhash.xxh3_64_intdigest(key) % self.size, []).append(key)
         self.steps, self.slots = [0] * self.size, [None] * self.size
         alone = []
         for number, members in sorted(buckets.items(), key=lambda b: -len(b[1])):
             if len(members) == 1:
-                alone.append((number, members[0][1]))
+                alone.append((number, members[0]))
                 continue
             step = 1
-            while len({s for h, _ in members if self.slots[s := self._slot(h, step)] is None}) < len(members):
+            while len({s for key in members if self.slots[s := xxhash.xxh3_64_intdigest(key, step) % self.size] is None}) < len(members):
                 step += 1
             self.steps[number] = step
-            for h, key in members:
-                self.slots[self._slot(h, step)] = (key, values[key])
+            for key in members:
+                self.slots[xxhash.xxh3_64_intdigest(key, step) % self.size] = (key, values[key])
         free = (i for i, slot in enumerate(self.slots) if slot is None)
         for (number, key), slot in zip(alone, free):
             self.steps[number], self.slots[slot] = -slot, (key, values[key])
 
-    def _slot(self, h: int, step: int) -> int:
-        return ((h ^ step * 0x9E3779B97F4A7C15) >> 7) * 0xD6E8FEB86659FD93 % (1 << 64) % self.size
-
     def get(self, key: bytes) -> int | None:
         if not self.size:
             return None
-        h = xxhash.xxh3_64_intdigest(key)
-        step = self.steps[h % self.size]
-        found, value = self.slots[self._slot(h, step) if step > 0 else -step]
+        step = self.steps[xxhash.xxh3_64_intdigest(key) % self.size]
+        found, value = self.slots[xxhash.xxh3_64_intdigest(key, step) % self.size if step > 0 else -step]
         return value if found == key else None
 
 
 class _Remembered(dict):
-    """Encodings of the pre-tokens met last, forgotten all at once when there are too many."""
+    """Encodings of the pre-tokens met last. When there are too many, those not met since the last time go."""
 
     def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
     def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece) or self.encode(piece)
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        ids = self.encode(piece)
         if len(piece) < 64:
             self[piece] = ids
         return ids
@@ -92,23 +89,14 @@ class ByteBpe:
     """Encoder and decoder for one rank table."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.pattern = ranks, pattern
+        self.ranks = ranks
         self.whole = PerfectHash(ranks)
         tokens = sorted(ranks, key=ranks.get)
         self.spelling = Spelling(dict(zip(map(ranks.get, tokens), tokens)))
-        self._start()
-
-    def _start(self):
-        self.split = regex.compile(self.pattern).findall
+        self.numerals = Spelling({i: b"%d " % i for i in ranks.values()})
+        self.split = regex.compile(pattern).findall
         self.remembered = _Remembered(self._encode_piece)
 
-    def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k not in ("split", "remembered")}
-
-    def __setstate__(self, state):
-        self.__dict__.update(state)
-        self._start()
-
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text, special tokens taken as ordinary text; null has none."""
         return np.frombuffer(b"".join(map(self.remembered.__getitem__, self.split(text or ""))), np.int32)
@@ -122,25 +110,29 @@ class ByteBpe:
         return array("i", self._merge(data) if known is None else [known]).tobytes()
 
     def _merge(self, data: bytes) -> list[int]:
-        """after[i] is where the token that begins at i ends and the next begins; 0: i is merged away."""
-        ranks, end = self.ranks, len(data)
+        """after[i] is where the token that begins at i ends and the next begins.
+
+        A heap entry is a pair's rank, where it begins and where it ends. It is out of date if one of
+        the two tokens has been merged since; a token that was merged away ends at the end of the data,
+        as the last one does, and has no next.
+        """
+        rank, end = self.ranks.get, len(data)
         after, before = list(range(1, end + 1)), list(range(-1, end))
-        heap = [(rank, i, i + 2) for i in range(end - 1) if (rank := ranks.get(data[i : i + 2])) is not None]
-        heapq.heapify(heap)
+        heap = [(r, i, i + 2) for i in range(end - 1) if (r := rank(data[i : i + 2])) is not None]
+        heapify(heap)
         while heap:
-            _, i, stop = heapq.heappop(heap)
+            _, i, stop = heappop(heap)
             middle = after[i]
-            if not middle or middle >= end or after[middle] != stop:
-                continue  # one of the two has been merged since
-            after[i], after[middle] = stop, 0
-            before[stop] = i
-            if stop < end and (rank := ranks.get(data[i : after[stop]])) is not None:
-                heapq.heappush(heap, (rank, i, after[stop]))
-            if i and (rank := ranks.get(data[before[i] : stop])) is not None:
-                heapq.heappush(heap, (rank, before[i], stop))
+            if middle == end or after[middle] != stop:
+                continue
+            after[middle], after[i], before[stop] = end, stop, i
+            if stop < end and (r := rank(data[i : after[stop]])) is not None:
+                heappush(heap, (r, i, after[stop]))
+            if i and (r := rank(data[before[i] : stop])) is not None:
+                heappush(heap, (r, before[i], stop))
         out, i = [], 0
         while i < end:
-            out.append(ranks[data[i : after[i]]])
+            out.append(rank(data[i : after[i]]))
             i = after[i]
         return out
 
@@ -163,37 +155,59 @@ class Spelling:
         return self.data[np.arange(lengths.sum()) + np.repeat(shift, lengths)].tobytes()
 
 
+@lru_cache(maxsize=1)
+def codec(lines: bytes, pattern: str) -> ByteBpe:
+    """The one encoder that a worker process keeps, with what it remembers, from task to task."""
+    return ByteBpe(read_ranks(lines), pattern)
+
+
 class Tokenizer:
     """Spark columns of token ids and decoded bytes for the rank table in a file.
 
-    The driver reads the file and sends the vocabulary, whose size is fixed, to the tasks.
+    The driver reads the file and sends it, whose size is fixed, to the tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, pattern: str = SPLIT_PATTERN):
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-        self.shared = spark.sparkContext.broadcast(ByteBpe(read_ranks(path), pattern))
+        with open(path, "rb") as ranks:
+            self.shared = spark.sparkContext.broadcast((ranks.read(), pattern))
 
     def encode(self, text: Column) -> Column:
         """array<int> of token ids; empty for a null or empty text."""
         shared = self.shared
-        return F.pandas_udf(lambda texts: pd.Series([shared.value.encode(t) for t in texts], dtype=object), "array<int>")(text)
+
+        def encode(texts: pd.Series) -> pd.Series:
+            return pd.Series(list(map(codec(*shared.value).encode, texts)), dtype=object)
+
+        return F.pandas_udf(encode, "array<int>")(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; empty for null."""
         shared = self.shared
 
         def decode(column: pd.Series) -> pd.Series:
-            return pd.Series([b"" if ids is None else shared.value.decode(ids) for ids in column], dtype=object)
+            spelled = codec(*shared.value).decode
+            return pd.Series([b"" if ids is None else spelled(ids) for ids in column], dtype=object)
 
         return F.pandas_udf(decode, "binary")(ids)
 
+    def digests(self, text: Column) -> Column:
+        """struct(n_tokens, ids_sha256, decoded_sha256) of a text that is encoded and decoded again.
+
+        The digests (hexadecimal) are of the decimal ids joined by one space and of the decoded bytes.
+        The ids themselves never leave the task, which spares moving several times the text.
+        """
+        shared = self.shared
+
+        def digest(texts: pd.Series) -> pd.DataFrame:
+            bpe, rows = codec(*shared.value), []
+            for text in texts:
+                ids = bpe.encode(text)
+                rows.append((len(ids), _sha256(bpe.numerals.join(ids)[:-1]), _sha256(bpe.decode(ids))))
+            return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-def id_digest(ids: Column) -> Column:
-    """SHA-256 (hexadecimal) of the decimal ids joined by one space."""
+        return F.pandas_udf(digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")(text)
 
-    def text_of(column: pd.Series) -> pd.Series:
-        largest = max((int(ids.max()) for ids in column if len(ids)), default=0)
-        numerals = Spelling({i: b"%d " % i for i in range(largest + 1)})
-        return pd.Series([numerals.join(ids)[:-1] for ids in column], dtype=object)
 
-    return F.sha2(F.pandas_udf(text_of, "binary")(ids), 256)
+def _sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()

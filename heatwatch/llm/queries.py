@@ -95,11 +95,4 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str, documents: DataFrame | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of what they decode to."""
     documents = load_table(spark, data_dir, "documents") if documents is None else documents
-    tokenizer = byte_bpe.Tokenizer(spark)
-    encoded = documents.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        byte_bpe.id_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
-    )
+    return documents.select("doc_id", byte_bpe.Tokenizer(spark).digests(F.col("text")).alias("tokens")).select("doc_id", "tokens.*")
