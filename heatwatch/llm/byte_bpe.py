@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
@@ -25,7 +26,10 @@ from pyspark.sql import functions as F
 
 # How texts are cut for the rank tables of the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 300_000
+# The same cuts in terms of Python's own, faster, patterns. They hold for texts of ASCII and Latin letters.
+PLAIN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
+NOT_PLAIN = re.compile("[^\x00-\x1b\x20-\x7e\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]")
+REMEMBERED = 500_000
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -94,9 +98,14 @@ class ByteBpe:
         tokens = sorted(ranks, key=ranks.get)
         self.spelling = Spelling(dict(zip(map(ranks.get, tokens), tokens)))
         self.numerals = Spelling({i: b"%d " % i for i in ranks.values()})
-        self.split = regex.compile(pattern).findall
+        self.cut = regex.compile(pattern).findall
+        self.cut_plain = re.compile(PLAIN_PATTERN).findall if pattern == SPLIT_PATTERN else self.cut
         self.remembered = _Remembered(self._encode_piece)
 
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text."""
+        return self.cut(text) if NOT_PLAIN.search(text) else self.cut_plain(text)
+
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text, special tokens taken as ordinary text; null has none."""
         return np.frombuffer(b"".join(map(self.remembered.__getitem__, self.split(text or ""))), np.int32)
