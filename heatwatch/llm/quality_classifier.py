@@ -28,7 +28,7 @@ RATE = 0.5
 
 def features(texts: pd.Series) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
     """Per portion of texts, for each kind of feature: hashed slots, and where each text's begin and end."""
-    for part in flat.portions(texts.fillna(""), 2_000_000):
+    for part in flat.portions(texts.fillna(""), 500_000):
         data, bounds = flat.utf8(part)
         starts, ends, first = flat.words(data, bounds)
         word = flat.span_hashes(data, starts, ends)
