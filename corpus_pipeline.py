@@ -6,6 +6,9 @@ executor never costs more than the stage at work.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,28 +16,47 @@ from heatwatch.llm import exact_dedup, quality_classifier, queries, simhash_dedu
 from heatwatch.sources.tables import load_table
 from heatwatch.sources.workspace import stored
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+DOCUMENTS_PER_BATCH = 2000
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Hand whole documents to the Python workers in batches of some megabytes, for the rest of the session."""
+
+    @wraps(stage)
+    def staged(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_PER_BATCH)
+        return stage(spark, documents, data_dir)
+
+    return staged
+
 
+@in_small_batches
 def keep_good_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
     classifier = queries.trained_quality(documents, load_table(spark, data_dir, "labels"))
     return documents.where(quality_classifier.quality(F.col("text"), classifier) >= queries.QUALITY_THRESHOLD)
 
 
+@in_small_batches
 def drop_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text."""
     return exact_dedup.without_copies(documents)
 
 
+@in_small_batches
 def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-copies."""
     return simhash_dedup.without_near_copies(documents)
 
 
+@in_small_batches
 def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     return source_mixing.mixed_documents(documents)
 
 
+@in_small_batches
 def tokenize(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with a check of what they decode to."""
     return queries.document_tokens(spark, data_dir, documents)

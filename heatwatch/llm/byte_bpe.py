@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The same cuts in terms of Python's own, faster, patterns. They hold for texts of ASCII and Latin letters.
 PLAIN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 NOT_PLAIN = re.compile("[^\x00-\x1b\x20-\x7e\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]")
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
