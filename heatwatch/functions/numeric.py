@@ -11,13 +11,13 @@ EARTH_RADIUS_KM = 6371.0
 def pct_half_up(part: Column, total: Column, decimals: int = 2) -> Column:
     """part * 100 / total, rounded half up to `decimals` places, computed exactly.
 
-    The rounding is done on exact decimals, (part * 2 * 10^(d+2) + total) div (2 * total), so no
-    binary floating-point error can move a value across a rounding boundary. Null when total is 0.
+    The rounding is one integer division, (part * 2 * 10^(d+2) + total) div (2 * total), so nothing
+    can move a value across a rounding boundary. Null when total is 0.
     """
     scale = 10 ** (decimals + 2)
     num = part.cast("decimal(38,0)") * F.lit(2 * scale) + total.cast("decimal(38,0)")
     den = total.cast("decimal(38,0)") * F.lit(2)
-    rounded = F.floor(F.try_divide(num, den))
+    rounded = F.call_function("div", num, F.nullif(den, F.lit(0)))
     return (rounded.cast("double") / F.lit(float(10**decimals))).alias("pct")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 # A reading hour written yyyyMMddHH: exactly ten digits.
-TIME_PATTERN = r"^[0-9]{10}$"
+TIME_PATTERN = r"\A[0-9]{10}\z"
 
 
 def _col(c: Column | str) -> Column:

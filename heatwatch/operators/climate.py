@@ -232,27 +232,45 @@ def humidex(t: F.Column, td: F.Column) -> F.Column:
     return t + F.lit(0.5555) * (vapour - F.lit(10.0))
 
 
-def humidex_daily_max(raw: DataFrame) -> DataFrame:
-    """Per (station_id, date): largest hourly humidex, T at that humidex (largest on ties), hours used.
-
-    Lines need a valid time and numeric T and TD; repeated lines give equal values and so change
-    neither the maximum nor the distinct hour count.
-    """
-    ts = parse_reading_time("AAAAMMJJHH")
+def humidex_hours(raw: DataFrame) -> DataFrame:
+    """station_id, date, hour, t and humidex (hx) of every line with a valid time and numeric T and TD."""
     lines = raw.select(
         F.col("NUM_POSTE").alias("station_id"),
-        ts.alias("ts"),
+        parse_reading_time("AAAAMMJJHH").alias("ts"),
         parse_decimal("T").alias("t"),
         parse_decimal("TD").alias("td"),
     ).where(F.col("ts").isNotNull() & is_number("t") & is_number("td"))
+    return lines.select("station_id", F.to_date("ts").alias("date"), F.hour("ts").alias("hour"), "t", humidex(F.col("t"), F.col("td")).alias("hx"))
+
+
+def humidex_daily_max(raw: DataFrame) -> DataFrame:
+    """Per (station_id, date): largest hourly humidex, T at that humidex (largest on ties), hours used.
+
+    Repeated lines give equal values and so change neither the maximum nor the distinct hour count.
+    """
     return (
-        lines.select("station_id", F.to_date("ts").alias("date"), F.hour("ts").alias("hour"), "t", humidex(F.col("t"), F.col("td")).alias("hx"))
+        humidex_hours(raw)
         .groupBy("station_id", "date")
         .agg(F.max(F.struct("hx", "t")).alias("m"), F.count_distinct("hour").alias("nb_hours"))
         .select("station_id", "date", F.col("m.hx").alias("humidex_max"), F.col("m.t").alias("t_at_max"), "nb_hours")
     )
 
 
+def heat_stress_days(raw: DataFrame, level: float = 40.0) -> DataFrame:
+    """Per (station_id, date) with an hour whose humidex reaches level: its maximum and those hours."""
+    return (
+        humidex_hours(raw)
+        .where(F.col("hx") >= level)
+        .groupBy("station_id", "date")
+        .agg(
+            F.max("hx").alias("humidex_max"),
+            F.count_distinct("hour").alias("nb_stress_hours"),
+            F.min("hour").alias("first_stress_hour"),
+            F.max("hour").alias("last_stress_hour"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) for the climatology queries, over a view named hourly_raw.
 _NUMERIC_T_SQL = f"""(SELECT * FROM ({CLEAN_READINGS_SQL})
   WHERE "timestamp" IS NOT NULL AND t_c IS NOT NULL AND NOT isnan(t_c))"""

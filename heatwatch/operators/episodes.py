@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from heatwatch.operators.daily import DAILY_STATION_EXTREMES_SQL, DAY_VALUES_SQL
-from heatwatch.operators.joins import broadcast_if_small
 
 MIN_EPISODE_DAYS = 3
 
@@ -66,10 +65,9 @@ def qualifying_days(
 
     `extra_keys` are threshold columns that fan one day out into variants (such as an offset);
     without them the join is a left semi join, so overlapping threshold rows never duplicate a day.
-    The threshold table is broadcast when its size is checked small, keeping the large side
-    unshuffled.
+    The threshold table, some rows per department, is broadcast, which keeps the large side unshuffled.
     """
-    t = broadcast_if_small(
+    t = F.broadcast(
         thresholds.select("departement", "day_min_c", "night_min_c", "valid_from", "valid_to", *extra_keys)
         .withColumnRenamed("departement", "_t_dept")
     )
@@ -97,6 +95,38 @@ def heatwave_days(extremes: DataFrame, thresholds: DataFrame, extra_keys: Sequen
     )
 
 
+def seasonal_heatwave_days(extremes: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Station-days that reach their department's thresholds for the month, with their temperatures.
+
+    Thresholds differ by calendar month, so heat early or late in the season counts where it is
+    unusual. A NaN temperature passes and a null one fails, as in heatwave_days.
+    """
+    t = F.broadcast(thresholds.withColumnsRenamed({"departement": "_t_dept", "month": "_t_month"}))
+    reached = (F.col("temperature_jour_c") >= F.col("day_min_c")) & (F.col("temperature_nuit_c") >= F.col("night_min_c"))
+    same = (F.col("departement") == F.col("_t_dept")) & (F.month("date") == F.col("_t_month"))
+    days = extremes.where(F.col("date").isNotNull())
+    return days.join(t, same & _valid_on("date") & reached, "left_semi").select(
+        "departement", "station_id", "station_name", "date", "temperature_jour_c", "temperature_nuit_c"
+    )
+
+
+def department_heatwave_overlap(days: DataFrame, min_days: int = MIN_EPISODE_DAYS, min_departments: int = 2) -> DataFrame:
+    """Stations in heatwave on the dates when at least min_departments departments are.
+
+    days are heatwave days; a station is in heatwave on those that belong to a run of min_days. Dates
+    are counted before they meet the stations again, so a date with very many stations is never
+    gathered in one task.
+    """
+    runs = number_runs(days, ["departement", "station_id"], "date", ["station_name"])
+    run = ["departement", "station_id", "station_name", "run_id"]
+    long_runs = runs.groupBy(*run).agg(F.count("*").alias("n")).where(F.col("n") >= min_days)
+    hot = runs.join(long_runs, run, "left_semi").select("date", "departement", "station_id").distinct()
+    dates = hot.groupBy("date").agg(
+        F.count_distinct("departement").alias("nb_departements"), F.count_distinct("station_id").alias("nb_stations")
+    )
+    return hot.join(dates.where(F.col("nb_departements") >= min_departments), "date")
+
+
 def number_runs(
     df: DataFrame, partition: Sequence[str], date_col: str = "date", order_extra: Sequence[str] = ()
 ) -> DataFrame:
@@ -228,7 +258,7 @@ def episode_intensity(
     """
     keys = ["departement", "station_id", "station_name"]
     runs = number_runs(days, ["departement", "station_id"], "date", ["station_name"])
-    t = broadcast_if_small(thresholds.withColumnRenamed("departement", "_t_dept"))
+    t = F.broadcast(thresholds.withColumnRenamed("departement", "_t_dept"))
     joined = runs.join(extremes, [*keys, "date"], "inner").join(
         t, (F.col("departement") == F.col("_t_dept")) & _valid_on("date"), "inner"
     )

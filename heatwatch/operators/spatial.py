@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from heatwatch.functions.numeric import EARTH_RADIUS_KM, great_circle_km
 from heatwatch.operators.episodes import HEATWAVE_DAYS_SQL
+from heatwatch.operators.graph import connected_components
+from heatwatch.sources.workspace import stored
 
 NEIGHBOURS_K = 3
 NEIGHBOUR_CELL_KM = 50.0
@@ -112,11 +114,12 @@ def station_neighbours(
         status = ranked.groupBy("station_id").agg(
             F.count(F.lit(1)).alias("n"), F.max("distance_km").alias("kth"), F.first("clearance_km").alias("clear")
         )
-        done_ids = _materialise(
-            status.where(F.lit(last) | ((F.col("n") >= k) & (F.col("kth") < F.col("clear")))).select("station_id")
+        done_ids = stored(
+            status.where(F.lit(last) | ((F.col("n") >= k) & (F.col("kth") < F.col("clear")))).select("station_id"),
+            "settled",
         )
         settled.append(ranked.join(done_ids, "station_id", "left_semi").select("station_id", "neighbour_id", "rank", "distance_km"))
-        pending = _materialise(pending.join(done_ids, "station_id", "left_anti"))
+        pending = stored(pending.join(done_ids, "station_id", "left_anti"), "pending")
         if last or pending.limit(1).count() == 0:
             break
         size = size * GROWTH
@@ -126,10 +129,6 @@ def station_neighbours(
     return out.select("station_id", "neighbour_id", F.col("rank").cast("int").alias("rank"), "distance_km")
 
 
-def _has_checkpoint_dir(df: DataFrame) -> bool:
-    return df.sparkSession.sparkContext.getCheckpointDir() is not None
-
-
 def _link_pairs(points: DataFrame, link_km: float, group: str) -> DataFrame:
     """Pairs (a < b) of points in the same group at most link_km apart, via neighbouring cells."""
     cell_km = 2 * EARTH_RADIUS_KM * math.sin(link_km / (2 * EARTH_RADIUS_KM))
@@ -148,50 +147,24 @@ def _link_pairs(points: DataFrame, link_km: float, group: str) -> DataFrame:
     return pairs.where(great_circle_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= link_km).select(group, "a", "b")
 
 
-def heat_cluster_components(
-    heat_days: DataFrame, stations: DataFrame, link_km: float = CLUSTER_LINK_KM, max_rounds: int = 10_000
-) -> DataFrame:
+def heat_cluster_components(heat_days: DataFrame, stations: DataFrame, link_km: float = CLUSTER_LINK_KM) -> DataFrame:
     """Connected groups of heatwave stations per date, linked when at most link_km apart.
 
-    Links come from the grid join. Components are found by repeated min-label propagation over
-    the links (each round one join and one keyed aggregate), with lineage cut by checkpoints in
-    the session's checkpoint folder; rounds stop when no label changes. component_id is the
+    Links come from the grid join; a node of the graph is a station on a date. component_id is the
     smallest station_id of the component.
     """
     coords = stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("station_id", "lat", "lon")
     nodes = heat_days.select("date", "station_id").distinct().join(coords, "station_id", "inner")
-    links = _link_pairs(nodes, link_km, "date")
-    edges = links.unionByName(links.select("date", F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = _materialise(edges)
-    labels = _materialise(nodes.select("date", "station_id", F.col("station_id").alias("label")))
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("station_id", "a"), ["date", "a"], "inner").select(
-            "date", F.col("b").alias("station_id"), "label"
-        )
-        new = labels.unionByName(offered).groupBy("date", "station_id").agg(F.min("label").alias("label"))
-        new = _materialise(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), ["date", "station_id"]).where(
-            F.col("label") != F.col("old")
-        )
-        labels = new
-        if changed.limit(1).count() == 0:
-            break
-    size = F.count(F.lit(1)).over(Window.partitionBy("date", "label"))
-    return labels.select("date", "station_id", F.col("label").alias("component_id"), size.alias("component_size"))
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint when the session has a checkpoint folder.
-
-    The frame is persisted while it is checkpointed, so it is computed once rather than once for
-    the checkpoint files and once more for the count that triggers them.
-    """
-    if not _has_checkpoint_dir(df):
-        return df.cache()
-    df.persist()
-    out = df.checkpoint()
-    df.unpersist()
-    return out
+    ends = [F.struct("date", F.col(c).alias("station_id")).alias(c) for c in ("a", "b")]
+    found = connected_components(_link_pairs(nodes, link_km, "date").select(*ends))
+    linked = found.select("node.date", "node.station_id", F.col("component.station_id").alias("component_id"))
+    size = F.count(F.lit(1)).over(Window.partitionBy("date", "component_id"))
+    return (
+        nodes.select("date", "station_id")
+        .join(linked, ["date", "station_id"], "left")
+        .select("date", "station_id", F.coalesce("component_id", "station_id").alias("component_id"))
+        .withColumn("component_size", size)
+    )
 
 
 # Reference SQL (DuckDB dialect) for the spatial queries, over views stations, hourly_raw and

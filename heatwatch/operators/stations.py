@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from heatwatch.functions.parsing import is_number
 from heatwatch.operators.cleaning import CLEAN_READINGS_DELIVERED_SQL, CLEAN_READINGS_SQL
 from heatwatch.operators.episodes import HEATWAVE_DAYS_SQL
-from heatwatch.operators.joins import broadcast_if_small
 
 
 def station_name_history(clean: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def unregistered_stations(clean: DataFrame, register: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_reading"),
         F.max("timestamp").alias("last_reading"),
     )
-    ids = broadcast_if_small(register.select("station_id"))
+    ids = register.select("station_id")
     return per_station.join(ids, "station_id", "left_anti")
 
 
@@ -98,7 +97,7 @@ def station_profile(
     """One descriptive row per station of the clean readings.
 
     Readings and heatwave days are each reduced to one row per station before the joins; the
-    register and department tables are broadcast after a size check.
+    few departments are broadcast.
     """
     per_station = clean.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("nb_releves"),
@@ -107,8 +106,8 @@ def station_profile(
         F.max(F.when(is_number("t_c"), F.col("t_c"))).alias("max_t_c"),
     )
     hw = heatwave_days.groupBy("station_id").agg(F.count_distinct("date").alias("nb_heatwave_days"))
-    reg = broadcast_if_small(register.select("station_id", "alti", "station_kind"))
-    dept = broadcast_if_small(departments.select("departement", "dept_name", "region"))
+    reg = register.select("station_id", "alti", "station_kind")
+    dept = F.broadcast(departments.select("departement", "dept_name", "region"))
     return (
         per_station.withColumn("departement", F.substring("station_id", 1, 2))
         .join(dept, "departement", "left")
@@ -136,7 +135,7 @@ def register_date_mismatch(register: DataFrame, clean: DataFrame) -> DataFrame:
     Readings are counted per station against the register's bounds, which are broadcast after a
     size check so the readings are not shuffled for the join.
     """
-    reg = broadcast_if_small(register.select("station_id", "opened_on", "closed_on"))
+    reg = register.select("station_id", "opened_on", "closed_on")
     r = clean.where(F.col("timestamp").isNotNull()).select("station_id", "timestamp", F.to_date("timestamp").alias("d"))
     joined = r.join(reg, "station_id", "inner")
     return (

@@ -9,7 +9,6 @@ from heatwatch.functions.numeric import pct_half_up
 from heatwatch.functions.parsing import descending_text_key, is_number
 from heatwatch.operators.cleaning import CLEAN_READINGS_SQL
 from heatwatch.operators.daily import DAILY_DEPARTMENT_MAX_SQL
-from heatwatch.operators.joins import broadcast_if_small
 
 HOT_C = 35.0
 
@@ -135,7 +134,7 @@ def regional_daily_max(department_days: DataFrame, departments: DataFrame) -> Da
     hottest department is chosen with a grouped max over (temperature, inverted code), so ties go
     to the smallest code without a window.
     """
-    regions = broadcast_if_small(departments.select("departement", "region"))
+    regions = F.broadcast(departments.select("departement", "region"))
     joined = department_days.where(F.col("date").isNotNull()).join(regions, "departement", "inner")
     top = F.max_by(
         F.col("departement"), F.struct(F.col("temperature_max_c"), descending_text_key("departement"))

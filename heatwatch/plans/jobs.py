@@ -297,6 +297,23 @@ def humidex_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.humidex_daily_max(tables.load_raw(spark, data_dir))
 
 
+def heat_stress_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days whose humidex reaches 40, with the hours at or above it."""
+    return climate.heat_stress_days(tables.load_raw(spark, data_dir))
+
+
+def seasonal_heatwave_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heatwave days by thresholds that vary by month."""
+    return episodes.seasonal_heatwave_days(_extremes(spark, data_dir), tables.load_table(spark, data_dir, "seasonal_thresholds"))
+
+
+def department_heatwave_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates with several departments in heatwave, over the stations that report side by side."""
+    clean = cleaning.normalize_readings(tables.load_table(spark, data_dir, "network_hourly"))
+    days = episodes.heatwave_days(daily.daily_station_extremes(clean), tables.load_thresholds(spark, data_dir))
+    return episodes.department_heatwave_overlap(days)
+
+
 def tropical_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tropical nights per station and year."""
     return climate.tropical_nights(_station_days(spark, data_dir))

@@ -9,6 +9,8 @@ whose reads skip every sub-folder outside the requested departments and years.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +29,21 @@ AVRO_FILES = 8
 
 
 def read_delivered_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Raw lines of delivered files: every value as text, bound to its header name.
+    """Raw lines of delivered files: every value as text, bound to its file's own header names.
 
-    The header of every file is checked against the first file's (enforceSchema off), so a file
-    whose columns differ fails the read instead of shifting values into the wrong columns. An
-    empty field reads as null. gzip files are decompressed on read, one task per file.
+    Files may order their columns differently or have further ones. Those with the same header are
+    read together; a file that lacks a required column fails the read. An empty field reads as null.
+    gzip files are decompressed on read, one task per file.
     """
-    return spark.read.options(**CSV_OPTIONS).csv(path)
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    names = [F.col("value").contains(name) for name in ("NUM_POSTE", "AAAAMMJJHH")]
+    headers = lines.where(names[0] & names[1]).groupBy("value").agg(F.collect_set("file").alias("files")).orderBy("value")
+    parts = [
+        require_columns(spark.read.options(**CSV_OPTIONS).csv([unquote(f) for f in header.files])) for header in headers.collect()
+    ]
+    if not parts:
+        return require_columns(spark.read.options(**CSV_OPTIONS).csv(path))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def require_columns(raw: DataFrame, required: Iterable[str] = REQUIRED_RAW_COLUMNS) -> DataFrame:
@@ -94,7 +104,7 @@ def convert_to_avro(spark: SparkSession, csv_path: str | list[str], out_path: st
     return read_avro(spark, out_path)
 
 
-def parquet_roundtrip(clean: DataFrame, path: str, files: int | None = PARQUET_FILES) -> DataFrame:
+def parquet_roundtrip(clean: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Store clean readings as Parquet and read them back; nulls, NaN and repeats survive."""
     write_parquet(clean, path, files)
     return read_parquet(clean.sparkSession, path)
@@ -113,10 +123,11 @@ def write_partitioned(clean: DataFrame, path: str) -> None:
     """Store clean readings as zstd Parquet with one sub-folder per (departement, year).
 
     Rows are first clustered on the partition columns so each task writes few sub-folders and
-    each sub-folder gets few files; a null year lands in Spark's default partition folder.
+    each sub-folder gets few files; a department and year with very many rows is split over several
+    tasks. A null year lands in Spark's default partition folder.
     """
     (
-        clean.repartition(*PARTITION_COLUMNS)
+        clean.hint("rebalance", *map(F.col, PARTITION_COLUMNS))
         .write.mode("overwrite")
         .option("compression", PARQUET_CODEC)
         .partitionBy(*PARTITION_COLUMNS)

@@ -65,10 +65,10 @@ def test_missing_required_column_fails(spark):
         files.ingest_csv(spark, folder + "/*.csv.gz")
 
 
-def test_reordered_header_fails_rather_than_misreads(spark):
+def test_each_file_is_bound_by_its_own_header(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     write_gz(folder, "H_a.csv.gz", HEADER, LINES_A[:1])
     swapped = HEADER.replace("T;QT;TN;QTN", "TN;QTN;T;QT")
-    write_gz(folder, "H_b.csv.gz", swapped, ["13000001;ALPHA;43.4;5.2;9;2024080115;0.0;1;30.0;1;20.0;1;31.0;1"])
-    with pytest.raises(Exception):
-        files.ingest_csv(spark, folder + "/*.csv.gz").collect()
+    write_gz(folder, "H_b.csv.gz", swapped + ";EXTRA", ["13000001;ALPHA;43.4;5.2;9;2024080115;0.0;1;20.0;1;30.0;1;31.0;1;x"])
+    found = {r["hour"]: (r["t_c"], r["tn_c"], r["tx_c"]) for r in files.ingest_csv(spark, folder + "/*.csv.gz").collect()}
+    assert found == {14: (36.5, 35.1, 36.9), 15: (30.0, 20.0, 31.0)}

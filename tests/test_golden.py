@@ -25,46 +25,38 @@ def longest(spark, clean):
 
 
 @pytest.fixture(scope="module")
-def golden(spark):
-    rows = [
-        ("13001", "Marseille", "2024-08-01 14", 36.0, 25.0, 36.0),
-        ("13001", "Marseille", "2024-08-02 14", 37.0, 25.0, 37.0),
-        ("13001", "Marseille", "2024-08-03 14", 38.0, 25.0, 38.0),
-        ("13001", "Marseille", "2024-08-04 14", 34.0, 22.0, 34.0),
-        ("33001", "Bordeaux", "2024-08-05 15", 42.0, 22.0, 42.0),
-        ("33001", "Bordeaux", "2024-08-06 15", 41.0, 22.0, 41.0),
-        ("33001", "Bordeaux", "2024-08-07 15", 40.0, 22.0, 40.0),
-        ("33001", "Bordeaux", "2024-08-08 15", 39.0, 22.0, 39.0),
-        ("69001", "Lyon", "2024-07-01 15", 35.0, 20.0, 35.0),
-        ("69001", "Lyon", "2024-07-02 15", 36.0, 20.0, 36.0),
-    ]
+def summer(spark):
+    """Two stations in a heatwave, one of them across a month's end, and a mild one in another decade."""
+    rows = [("13420007", "Pins", f"2011-{d} 16", t, 24.5, t) for d, t in [("06-29", 35.5), ("06-30", 36.5), ("07-01", 35.0), ("07-02", 33.0)]]
+    rows += [("33110002", "Dune", f"2011-06-{d} 13", 38.5 + d % 3, 21.5, 38.5 + d % 3) for d in (27, 28, 29)]
+    rows += [("69200009", "Quai", f"1998-07-{d} 17", t, 15.0, t) for d, t in [(11, 29.0), (12, 35.25), (14, 31.5), (15, 30.0)]]
     return readings(spark, rows)
 
 
-def test_hot_hourly_readings(golden):
-    got = [(r["station_id"], r["temperature_c"]) for r in summaries.hot_hourly_readings(golden).collect()]
-    assert [t for _, t in got] == [42.0, 41.0, 40.0, 39.0, 38.0, 37.0, 36.0, 36.0, 35.0]
-    assert got[6][0] == "69001" and got[7][0] == "13001"
+def test_hot_hourly_readings(summer):
+    got = [r["temperature_c"] for r in summaries.hot_hourly_readings(summer).collect()]
+    assert got == [40.5, 39.5, 38.5, 36.5, 35.5, 35.25, 35.0]
 
 
-def test_decade_frequency(golden):
-    assert [tuple(r) for r in summaries.heat_frequency_by_decade(golden).collect()] == [(2020, 10, 9, 90.0)]
+def test_decade_frequency(summer):
+    got = [tuple(r) for r in summaries.heat_frequency_by_decade(summer).collect()]
+    assert got == [(1990, 4, 1, 25.0), (2010, 7, 6, 85.71)]
 
 
-def test_longest_heatwaves(spark, golden):
-    assert longest(spark, golden) == [
-        ("13", "13001", "Marseille", "2024-08-01", "2024-08-03", 3),
-        ("33", "33001", "Bordeaux", "2024-08-05", "2024-08-08", 4),
+def test_longest_heatwaves(spark, summer):
+    assert longest(spark, summer) == [
+        ("13", "13420007", "Pins", "2011-06-29", "2011-07-01", 3),
+        ("33", "33110002", "Dune", "2011-06-27", "2011-06-29", 3),
     ]
 
 
-def test_top_hottest_days(golden):
-    got = [tuple(r) for r in summaries.top_hottest_days(daily.daily_department_max(golden)).collect()]
-    assert len(got) == 10 and got[0] == ("33", "2024-08-05", 42.0) and got[-1] == ("13", "2024-08-04", 34.0)
+def test_top_hottest_days(summer):
+    got = [tuple(r) for r in summaries.top_hottest_days(daily.daily_department_max(summer)).collect()]
+    assert len(got) == 10 and got[0] == ("33", "2011-06-29", 40.5) and got[-1] == ("69", "1998-07-15", 30.0)
 
 
-def test_hot_day_count_is_strict(golden):
-    assert summaries.hot_day_count(golden).first()[0] == 8
+def test_hot_day_count_is_strict(summer):
+    assert summaries.hot_day_count(summer).first()[0] == 5
 
 
 def aug(sid, name, days, tx=36.0, tn=25.0, hour=14, month="2024-08"):
