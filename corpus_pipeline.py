@@ -12,12 +12,14 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwatch.llm import exact_dedup, quality_classifier, queries, simhash_dedup, source_mixing
+from heatwatch.llm import byte_bpe, exact_dedup, quality_classifier, queries, simhash_dedup, source_mixing
 from heatwatch.sources.tables import load_table
 from heatwatch.sources.workspace import stored
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 DOCUMENTS_PER_BATCH = 2000
+# Pre-tokens that a worker remembers, fewer than usual: it keeps them while the other stages run.
+REMEMBERED = 150_000
 
 
 def in_small_batches(stage: Stage) -> Stage:
@@ -59,7 +61,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 @in_small_batches
 def tokenize(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with a check of what they decode to."""
-    return queries.document_tokens(spark, data_dir, documents)
+    return queries.token_digests(documents, byte_bpe.Tokenizer(spark, remembered=REMEMBERED))
 
 
 STAGES = [

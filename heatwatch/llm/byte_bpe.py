@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The same cuts in terms of Python's own, faster, patterns. They hold for texts of ASCII and Latin letters.
 PLAIN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 NOT_PLAIN = re.compile("[^\x00-\x1b\x20-\x7e\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]")
-REMEMBERED = 150_000
+REMEMBERED = 500_000
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -76,12 +76,12 @@ class PerfectHash:
 class _Remembered(dict):
     """Encodings of the pre-tokens met last. When there are too many, those not met since the last time go."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self.encode, self.older = encode, {}
+    def __init__(self, encode: Callable[[str], bytes], most: int):
+        self.encode, self.most, self.older = encode, most, {}
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece) or self.encode(piece)
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.most:
             self.older = dict(self)
             self.clear()
         if len(piece) < 64:
@@ -92,7 +92,7 @@ class _Remembered(dict):
 class ByteBpe:
     """Encoder and decoder for one rank table."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED):
         self.ranks = ranks
         self.whole = PerfectHash(ranks)
         tokens = sorted(ranks, key=ranks.get)
@@ -100,7 +100,7 @@ class ByteBpe:
         self.numerals = Spelling({i: b"%d " % i for i in ranks.values()})
         self.cut = regex.compile(pattern).findall
         self.cut_plain = re.compile(PLAIN_PATTERN).findall if pattern == SPLIT_PATTERN else self.cut
-        self.remembered = _Remembered(self._encode_piece)
+        self.remembered = _Remembered(self._encode_piece, remembered)
 
     def split(self, text: str) -> list[str]:
         """The pre-tokens of a text."""
@@ -165,21 +165,22 @@ class Spelling:
 
 
 @lru_cache(maxsize=1)
-def codec(lines: bytes, pattern: str) -> ByteBpe:
+def codec(lines: bytes, pattern: str, remembered: int) -> ByteBpe:
     """The one encoder that a worker process keeps, with what it remembers, from task to task."""
-    return ByteBpe(read_ranks(lines), pattern)
+    return ByteBpe(read_ranks(lines), pattern, remembered)
 
 
 class Tokenizer:
     """Spark columns of token ids and decoded bytes for the rank table in a file.
 
-    The driver reads the file and sends it, whose size is fixed, to the tasks.
+    The driver reads the file and sends it, whose size is fixed, to the tasks. A worker remembers up to
+    twice `remembered` pre-tokens, some 200 bytes each: more memory, less merging, the same ids.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, pattern: str = SPLIT_PATTERN):
+    def __init__(self, spark: SparkSession, path: str | None = None, pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED):
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
         with open(path, "rb") as ranks:
-            self.shared = spark.sparkContext.broadcast((ranks.read(), pattern))
+            self.shared = spark.sparkContext.broadcast((ranks.read(), pattern, remembered))
 
     def encode(self, text: Column) -> Column:
         """array<int> of token ids; empty for a null or empty text."""

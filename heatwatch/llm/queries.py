@@ -92,7 +92,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
-def document_tokens(spark: SparkSession, data_dir: str, documents: DataFrame | None = None) -> DataFrame:
+def token_digests(documents: DataFrame, tokenizer: byte_bpe.Tokenizer) -> DataFrame:
     """Token count of every document, with digests of its ids and of what they decode to."""
-    documents = load_table(spark, data_dir, "documents") if documents is None else documents
-    return documents.select("doc_id", byte_bpe.Tokenizer(spark).digests(F.col("text")).alias("tokens")).select("doc_id", "tokens.*")
+    return documents.select("doc_id", tokenizer.digests(F.col("text")).alias("tokens")).select("doc_id", "tokens.*")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of all stored documents."""
+    return token_digests(load_table(spark, data_dir, "documents"), byte_bpe.Tokenizer(spark))
