@@ -29,7 +29,7 @@ SCRIPTS = [
     (0x2000, "other"), (0x3040, "Kana"), (0x3100, "other"), (0x3400, "Han"), (0xA000, "other"),
     (0xAC00, "Hangul"), (0xD7B0, "other"), (0xF900, "Han"), (0xFB00, "Latin"), (0xFB1D, "Hebrew"),
     (0xFB50, "Arabic"), (0xFF00, "Latin"), (0xFF66, "Kana"), (0xFFA0, "Hangul"), (0x10000, "other"), (0x20000, "Han"),
-]
+]
 NAMES = sorted({name for _, name in SCRIPTS})
 TRIGRAM_BITS = 16
 SAMPLE = 8000
