@@ -27,7 +27,7 @@ def test_times_have_ten_digits_and_nothing_else(spark):
 def test_heat_stress_days(spark):
     # At 35 °C and a dew point of 25 °C humidex is about 47; at 30 and 10 it is about 31.
     rows = [("13000001", "2024080114", "35", "25"), ("13000001", "2024080114", "35", "25"), ("13000001", "2024080117", "34", "25"),
-            ("13000001", "2024080118", "30", "10"), ("13000001", "2024080214", "30", "10"), ("13000001", "2024080314", "NaN", "25")]
+            ("13000001", "2024080118", "30", "10"), ("13000001", "2024080214", "30", "10"), ("13000001", "2024080314", "NaN", "25")]
     found = climate.heat_stress_days(spark.createDataFrame(rows, "NUM_POSTE string, AAAAMMJJHH string, T string, TD string")).collect()
     assert len(found) == 1 and tuple(found[0])[3:] == (2, 14, 17) and 46 < found[0].humidex_max < 48
 
