@@ -75,6 +75,16 @@ LATEST_COLUMNS = [
 ]
 
 
+def delivery_order(prefix: str = "") -> Column:
+    """Sort key of the deliveries of a station-hour; the largest is the current one.
+
+    The latest received_at, then the larger source_file, the smaller T, TN, TX and U text (a missing U
+    last) and the smaller station name. prefix leads to the columns inside a struct.
+    """
+    texts = [descending_text_key(prefix + c) for c in ("T", "TN", "TX", "U", "station_name")]
+    return F.struct(F.col(prefix + "received_at"), F.col(prefix + "source_file"), *texts)
+
+
 def latest_delivery_readings(raw: DataFrame, with_humidity: bool = False) -> DataFrame:
     """One reading per station-hour: the most recently delivered clean reading wins.
 
@@ -96,17 +106,8 @@ def latest_delivery_readings(raw: DataFrame, with_humidity: bool = False) -> Dat
         "U",
     ).where(F.col("timestamp").isNotNull())
     payload = ["station_name", "departement", "t_c", "tn_c", "tx_c", "source_file", "received_at", "U"]
-    order = F.struct(
-        F.col("received_at"),
-        F.col("source_file"),
-        descending_text_key("T"),
-        descending_text_key("TN"),
-        descending_text_key("TX"),
-        descending_text_key("U"),
-        descending_text_key("station_name"),
-    )
     winner = clean.groupBy("station_id", "timestamp").agg(
-        F.max_by(F.struct(*payload), order).alias("w")
+        F.max_by(F.struct(*payload), delivery_order()).alias("w")
     )
     cols = [F.col(c) if c in ("station_id", "timestamp") else F.col(f"w.{c}").alias(c) for c in LATEST_COLUMNS]
     if with_humidity:

@@ -271,6 +271,39 @@ def heat_stress_days(raw: DataFrame, level: float = 40.0) -> DataFrame:
     )
 
 
+def excess_heat_factor(day_values: DataFrame) -> DataFrame:
+    """Severity of each three-day spell: heat above the station's norm, times heat above the past month.
+
+    day_values are those of daily.station_day_values; a day's mean is halfway between its day and night
+    value. The norm t95_c is the nearest-rank 95th percentile of the station's means. Windows hold one row
+    per date, so the calendar bounds them.
+    """
+    station = Window.partitionBy("station_id")
+    by_date = station.orderBy("day")
+    rank = F.row_number().over(station.orderBy("m"))
+    spell = [F.col("m"), F.lead("m", 1).over(by_date), F.lead("m", 2).over(by_date)]
+    norm_rank = F.floor((95 * F.count("*").over(station) + 99) / 100)
+    days = (
+        day_values.select("station_id", "date", ((F.col("day_c") + F.col("night_c")) / 2).alias("m"))
+        .where(F.col("m").isNotNull())
+        .withColumn("day", F.unix_date("date"))
+        .select(
+            "*",
+            rank.alias("rank"),
+            norm_rank.alias("norm_rank"),
+            ((spell[0] + spell[1] + spell[2]) / 3).alias("t3_c"),
+            F.lead("day", 2).over(by_date).alias("spell_end"),
+            F.avg("m").over(by_date.rangeBetween(-30, -1)).alias("prior_c"),
+        )
+        .withColumn("t95_c", F.max(F.when(F.col("rank") == F.col("norm_rank"), F.col("m"))).over(station))
+    )
+    change = F.when(F.col("prior_c").isNotNull(), F.greatest(F.lit(1.0), F.col("t3_c") - F.col("prior_c")))
+    ehf = (F.col("t3_c") - F.col("t95_c")) * change
+    return days.where(F.col("spell_end") == F.col("day") + 2).select(
+        "station_id", "date", "t3_c", "t95_c", "prior_c", F.when(F.abs(ehf) < 1e-6, 0.0).otherwise(ehf).alias("ehf")
+    )
+
+
 # Reference SQL (DuckDB dialect) for the climatology queries, over a view named hourly_raw.
 _NUMERIC_T_SQL = f"""(SELECT * FROM ({CLEAN_READINGS_SQL})
   WHERE "timestamp" IS NOT NULL AND t_c IS NOT NULL AND NOT isnan(t_c))"""

@@ -44,6 +44,17 @@ def daily_department_max(clean: DataFrame) -> DataFrame:
     )
 
 
+def revised_day_extremes(readings: DataFrame) -> DataFrame:
+    """Per station and date of corrected readings: numeric extremes, hours and corrected hours."""
+    number = {c: F.when(is_number(c), F.col(c)) for c in ("tx_c", "tn_c")}
+    return readings.groupBy("station_id", F.to_date("timestamp").alias("date")).agg(
+        F.max(number["tx_c"]).alias("tx_max_c"),
+        F.min(number["tn_c"]).alias("tn_min_c"),
+        F.count("*").alias("nb_hours"),
+        F.count_if("revised").alias("nb_revised_hours"),
+    )
+
+
 def station_day_values(clean: DataFrame) -> DataFrame:
     """Day and night values per (station_id, date), names pooled, NaN and nulls ignored.
 

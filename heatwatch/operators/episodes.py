@@ -146,6 +146,34 @@ def number_runs(
     ).drop("_start")
 
 
+def heat_episode_types(day_values: DataFrame, thresholds: DataFrame, min_days: int = MIN_EPISODE_DAYS) -> DataFrame:
+    """Runs of hot dates per station, told apart by length and by whether the nights were hot too.
+
+    day_values are those of daily.station_day_values. A run with min_days consecutive heatwave days is a
+    canicule; any other of at least min_days is a vague_de_chaleur, a shorter one a chaleur_ponctuelle.
+    """
+    t = F.broadcast(thresholds.withColumnRenamed("departement", "_t_dept"))
+    reached = (F.col("departement") == F.col("_t_dept")) & _valid_on("date") & (F.col("day_c") >= F.col("day_min_c"))
+    night_too = F.coalesce(F.max(F.col("night_c") >= F.col("night_min_c")), F.lit(False))
+    hot = day_values.join(t, reached).groupBy("departement", "station_id", "date", "day_c").agg(night_too.alias("heatwave"))
+    runs = number_runs(hot, ["departement", "station_id"])
+    last_days = Window.partitionBy("departement", "station_id", "run_id").orderBy("date").rowsBetween(1 - min_days, 0)
+    held = F.count_if("heatwave").over(last_days) == min_days
+    length = F.count("*")
+    return (
+        runs.withColumn("held", held)
+        .groupBy("departement", "station_id", "run_id")
+        .agg(
+            F.min("date").alias("date_debut"),
+            F.max("date").alias("date_fin"),
+            length.alias("duree_jours"),
+            F.max("day_c").alias("peak_jour_c"),
+            F.when(F.max("held"), "canicule").when(length >= min_days, "vague_de_chaleur").otherwise("chaleur_ponctuelle").alias("heat_type"),
+        )
+        .drop("run_id")
+    )
+
+
 def heatwave_episodes(
     days: DataFrame, min_days: int = MIN_EPISODE_DAYS, extra_keys: Sequence[str] = ()
 ) -> DataFrame:

@@ -2,17 +2,16 @@
 
 Validation reasons, repeated lines and deliveries, late lines, quality codes, contradictory
 readings, sensor spikes, outages and hourly coverage. All of them are aggregates keyed by station
-and hour or by file, or neighbour lookups done as keyed aggregates, so no single task has to hold
-one station's whole history.
+and hour or by file, or windows over one row per station-hour, whose length the calendar bounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwatch.functions.parsing import DECIMAL_PATTERN, is_blank, is_number, parse_reading_time
-from heatwatch.operators.cleaning import CLEAN_READINGS_DELIVERED_SQL, CLEAN_READINGS_SQL, LATEST_DELIVERY_READINGS_SQL
+from heatwatch.operators.cleaning import CLEAN_READINGS_DELIVERED_SQL, CLEAN_READINGS_SQL, LATEST_DELIVERY_READINGS_SQL, normalize_readings
 from heatwatch.operators.schema import CODED_MEASURES
 
 TEMPERATURE_TEXT = ["T", "TN", "TX"]
@@ -50,6 +49,58 @@ def quarantine_bad_readings(raw: DataFrame) -> DataFrame:
     )
 
 
+def split_by_quality(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Append passing lines to the clean readings and failing ones to the quarantine; returns the latter.
+
+    The clean readings keep source_file and received_at. The quarantine keeps only what identifies a line.
+    """
+    passing = raw.where(rejection_reason().isNull())
+    normalize_readings(passing, keep=["source_file", "received_at"]).write.mode("append").parquet(clean_path)
+    quarantine_bad_readings(raw).write.mode("append").parquet(quarantine_path)
+    return raw.sparkSession.read.parquet(quarantine_path)
+
+
+def delivery_figures(raw: DataFrame, max_missing_pct: float = 10.0, max_repeated_pct: float = 1.0) -> DataFrame:
+    """Quality figures of every delivered file, and whether it is accepted.
+
+    Lines are counted by content, then by hour, station and file, so no file meets in one task before it is small.
+    """
+    copies = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    missing = is_blank("T") | is_blank("TN") | is_blank("TX")
+    hours = copies.groupBy("source_file", "NUM_POSTE", parse_reading_time("AAAAMMJJHH").alias("hour")).agg(
+        F.sum("copies").alias("lines"), F.count("*").alias("distinct"), F.sum(F.when(missing, F.col("copies")).otherwise(0)).alias("missing")
+    )
+    span = F.timestamp_diff("HOUR", F.min("hour"), F.max("hour")) + 1
+    stations = hours.groupBy("source_file", "NUM_POSTE").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "distinct", "missing")], span.alias("span"), F.count("hour").alias("present")
+    )
+
+    def pct(part: Column, whole: Column) -> Column:
+        return part * 100.0 / whole
+
+    lines = F.sum("lines")
+    figures = stations.groupBy("source_file").agg(
+        lines.alias("nb_lines"),
+        F.count("*").alias("nb_stations"),
+        pct(F.max("lines"), lines).alias("max_station_pct"),
+        pct(F.sum("missing"), lines).alias("pct_missing"),
+        pct(lines - F.sum("distinct"), lines).alias("pct_repeated"),
+        pct(F.sum("span") - F.sum("present"), F.sum("span")).alias("pct_absent_hours"),
+    )
+    accepted = (F.col("pct_missing") <= max_missing_pct) & (F.col("pct_repeated") <= max_repeated_pct)
+    return figures.withColumn("accepted", accepted)
+
+
+def publish_accepted_files(raw: DataFrame, folder: str) -> DataFrame:
+    """Store each file's figures, the clean readings of accepted files and the held lines of the others."""
+    delivery_figures(raw).write.mode("append").parquet(f"{folder}/figures")
+    figures = raw.sparkSession.read.parquet(f"{folder}/figures")
+    accepted = raw.join(figures.where("accepted"), "source_file", "left_semi")
+    normalize_readings(accepted, keep=["source_file", "received_at"]).write.mode("append").parquet(f"{folder}/clean")
+    raw.join(figures.where("NOT accepted"), "source_file", "left_semi").write.mode("append").parquet(f"{folder}/held")
+    return figures
+
+
 def data_quality_by_station(raw: DataFrame) -> DataFrame:
     """Per station: lines, shares of missing T, U and PMER, bad times and exactly repeated lines.
 
@@ -150,69 +201,45 @@ def tn_tx_inconsistency(clean: DataFrame) -> DataFrame:
     )
 
 
-def _hour_shift(ts: F.Column, hours: F.Column | int) -> F.Column:
-    return F.timestamp_add("HOUR", hours if isinstance(hours, F.Column) else F.lit(hours), ts)
-
-
-def spike_detection(current: DataFrame, jump_c: float = SPIKE_JUMP_C) -> DataFrame:
-    """Readings whose t_c is more than jump_c above, or below, both neighbouring hours.
+def _neighbours(current: DataFrame) -> DataFrame:
+    """Numeric readings with the time and temperature of the station's readings before and after.
 
-    `current` has one reading per station-hour. Each reading is sent to its own hour and to the
-    hours just before and after, then grouped by (station_id, hour): every hour receives its own
-    value and its neighbours' in one hash aggregate, with no window over a station's history.
+    `current` has one reading per station-hour, so a station's window is bounded by the calendar.
     """
-    r = current.where(is_number("t_c")).select("station_id", "timestamp", "t_c")
-    sent = r.select(
-        "station_id",
-        F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("k"),
-        "timestamp",
-        "t_c",
-    ).select("station_id", _hour_shift(F.col("timestamp"), F.col("k")).alias("timestamp"), "k", "t_c")
-    g = sent.groupBy("station_id", "timestamp").agg(
-        F.max(F.when(F.col("k") == 0, F.col("t_c"))).alias("t_c"),
-        F.max(F.when(F.col("k") == 1, F.col("t_c"))).alias("prev_t_c"),
-        F.max(F.when(F.col("k") == -1, F.col("t_c"))).alias("next_t_c"),
+    w = Window.partitionBy("station_id").orderBy("timestamp")
+    reading = F.struct("timestamp", "t_c")
+    return current.where(is_number("t_c")).select(
+        "station_id", "timestamp", "t_c", F.lag(reading).over(w).alias("before"), F.lead(reading).over(w).alias("after")
     )
-    up = (F.col("t_c") - F.col("prev_t_c") > jump_c) & (F.col("t_c") - F.col("next_t_c") > jump_c)
-    down = (F.col("prev_t_c") - F.col("t_c") > jump_c) & (F.col("next_t_c") - F.col("t_c") > jump_c)
-    return g.where(
-        F.col("t_c").isNotNull() & F.col("prev_t_c").isNotNull() & F.col("next_t_c").isNotNull() & (up | down)
+
+
+def spike_detection(current: DataFrame, jump_c: float = SPIKE_JUMP_C) -> DataFrame:
+    """Readings whose t_c is more than jump_c above, or below, those exactly an hour before and after."""
+    hour = F.expr("INTERVAL 1 HOUR")
+    t, before, after = F.col("t_c"), F.col("before.t_c"), F.col("after.t_c")
+    adjacent = (F.col("before.timestamp") == F.col("timestamp") - hour) & (F.col("after.timestamp") == F.col("timestamp") + hour)
+    up = (t - before > jump_c) & (t - after > jump_c)
+    down = (before - t > jump_c) & (after - t > jump_c)
+    return _neighbours(current).where(adjacent & (up | down)).select(
+        "station_id", "timestamp", "t_c", before.alias("prev_t_c"), after.alias("next_t_c")
     )
 
 
 def gap_fill_interpolation(current: DataFrame, max_missing: int = MAX_FILLED_HOURS) -> DataFrame:
     """Readings with numeric t_c plus linearly interpolated values for short gaps (filled true).
 
-    An hour is filled when it has no reading and its nearest readings before and after are at
-    most max_missing + 1 hours apart. Every reading offers itself as the previous reading to the
-    max_missing hours after it and as the next reading to the ones before it; grouping by
-    (station_id, hour) then picks the nearest of each side. All work is one keyed aggregate.
+    The hours missing before the station's next reading are filled when there are at most max_missing;
+    only they are created beside the readings themselves.
     """
-    r = current.where(is_number("t_c")).select("station_id", "timestamp", "t_c")
-    ks = list(range(-max_missing, max_missing + 1))
-    sent = r.select(
-        "station_id",
-        F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"),
-        F.col("timestamp").alias("src_ts"),
-        "t_c",
-    ).select("station_id", _hour_shift(F.col("src_ts"), F.col("k")).alias("timestamp"), "k", "src_ts", "t_c")
-    g = sent.groupBy("station_id", "timestamp").agg(
-        F.max(F.when(F.col("k") == 0, F.col("t_c"))).alias("own"),
-        F.max(F.when(F.col("k") == 0, F.lit(True))).alias("present"),
-        F.max_by(F.struct("src_ts", "t_c"), F.when(F.col("k") > 0, F.col("k").cast("int") * -1)).alias("before"),
-        F.max_by(F.struct("src_ts", "t_c"), F.when(F.col("k") < 0, F.col("k"))).alias("after"),
-    )
-    span_h = F.timestamp_diff("HOUR", F.col("before.src_ts"), F.col("after.src_ts"))
-    frac = F.timestamp_diff("HOUR", F.col("before.src_ts"), F.col("timestamp")) / span_h
-    interpolated = F.col("before.t_c") + (F.col("after.t_c") - F.col("before.t_c")) * frac
-    fill = F.col("present").isNull() & F.col("before").isNotNull() & F.col("after").isNotNull() & (
-        span_h <= max_missing + 1
-    )
-    return g.where(F.col("present") | fill).select(
+    hours = F.timestamp_diff("HOUR", F.col("timestamp"), F.col("after.timestamp"))
+    steps = F.when(hours.between(2, max_missing + 1), F.sequence(F.lit(0), (hours - 1).cast("int"))).otherwise(F.array(F.lit(0)))
+    step = F.col("step")
+    rise = (F.col("after.t_c") - F.col("t_c")) * (step / F.col("hours"))
+    return _neighbours(current).select("*", hours.alias("hours"), F.explode(steps).alias("step")).select(
         "station_id",
-        "timestamp",
-        F.when(F.col("present"), F.col("own")).otherwise(interpolated).alias("t_c"),
-        F.col("present").isNull().alias("filled"),
+        F.timestamp_add("HOUR", step, F.col("timestamp")).alias("timestamp"),
+        F.when(step == 0, F.col("t_c")).otherwise(F.col("t_c") + rise).alias("t_c"),
+        (step > 0).alias("filled"),
     )
 
 
@@ -258,8 +285,7 @@ def station_hourly_coverage(clean: DataFrame) -> DataFrame:
 def revision_conflicts(revisions: DataFrame, raw: DataFrame) -> DataFrame:
     """Targets corrected by two or more distinct revisions; distinct values, latest value, target found.
 
-    target_found comes from a left semi join against the distinct (NUM_POSTE, AAAAMMJJHH) keys of
-    the raw lines, aggregated first so each key is shuffled once.
+    Only raw lines of a conflicting target, few beside all lines, are reduced to distinct keys.
     """
     r = revisions.select("revision_id", "NUM_POSTE", "AAAAMMJJHH", "measure", "value", "issued_at").distinct()
     g = r.groupBy(F.col("NUM_POSTE").alias("station_id"), "AAAAMMJJHH", "measure").agg(
@@ -267,7 +293,8 @@ def revision_conflicts(revisions: DataFrame, raw: DataFrame) -> DataFrame:
         (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))).cast("long").alias("nb_distinct_values"),
         F.max_by("value", F.struct("issued_at", "revision_id")).alias("latest_value"),
     ).where(F.col("nb_revisions") >= 2)
-    keys = raw.select(F.col("NUM_POSTE").alias("station_id"), "AAAAMMJJHH").distinct().withColumn("target_found", F.lit(True))
+    lines = raw.select(F.col("NUM_POSTE").alias("station_id"), "AAAAMMJJHH")
+    keys = lines.join(g, ["station_id", "AAAAMMJJHH"], "left_semi").distinct().withColumn("target_found", F.lit(True))
     return g.join(keys, ["station_id", "AAAAMMJJHH"], "left").select(
         "station_id",
         "AAAAMMJJHH",

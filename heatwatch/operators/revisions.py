@@ -22,31 +22,30 @@ REVISED_MEASURES = {"T": "t_c", "TN": "tn_c", "TX": "tx_c", "U": "u_pct"}
 REVISED_COLUMNS = ["station_id", "timestamp", "t_c", "tn_c", "tx_c", "u_pct", "revised"]
 
 
+def valid_revisions(revisions: DataFrame) -> DataFrame:
+    """Revisions of a real hour and a known measure whose value is a plain decimal number or null."""
+    return revisions.select(
+        F.col("NUM_POSTE").alias("station_id"),
+        parse_reading_time("AAAAMMJJHH").alias("timestamp"),
+        "measure",
+        "value",
+        "issued_at",
+        "revision_id",
+    ).where(
+        F.col("timestamp").isNotNull()
+        & F.col("measure").isin(list(REVISED_MEASURES))
+        & (F.col("value").isNull() | F.col("value").rlike(DECIMAL_PATTERN))
+    )
+
+
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """One row per station-hour with a valid revision: for each measure, its winning value.
 
-    Identical repeated rows count once. Revisions with an invalid time, or a non-null value that
-    is not a plain decimal number, are ignored. Per (station, hour, measure) the latest issued_at
-    wins, ties by larger revision_id. Each measure gives a struct column rev_<measure> whose
-    field v is the new value (null withdraws it); the struct itself is null when the measure was
-    not revised.
+    Per (station, hour, measure) the latest issued_at wins, ties by larger revision_id; repeated rows
+    change nothing. Each measure gives a struct column rev_<measure> whose field v is the new value
+    (null withdraws it); the struct itself is null when the measure was not revised.
     """
-    valid = (
-        revisions.select("revision_id", "NUM_POSTE", "AAAAMMJJHH", "measure", "value", "issued_at")
-        .distinct()
-        .select(
-            F.col("NUM_POSTE").alias("station_id"),
-            parse_reading_time("AAAAMMJJHH").alias("timestamp"),
-            "measure",
-            "value",
-            F.struct("issued_at", "revision_id").alias("order"),
-        )
-        .where(
-            F.col("timestamp").isNotNull()
-            & F.col("measure").isin(list(REVISED_MEASURES))
-            & (F.col("value").isNull() | F.col("value").rlike(DECIMAL_PATTERN))
-        )
-    )
+    valid = valid_revisions(revisions).withColumn("order", F.struct("issued_at", "revision_id"))
     picks = [
         F.max_by(F.struct(parse_decimal("value").alias("v")), F.when(F.col("measure") == m, F.col("order"))).alias(
             f"rev_{m}"

@@ -6,7 +6,7 @@ aggregated hash aggregates; only those small per-station rows meet the register
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwatch.functions.parsing import is_number
@@ -132,19 +132,25 @@ def station_profile(
 def register_date_mismatch(register: DataFrame, clean: DataFrame) -> DataFrame:
     """Registered stations with readings dated before opened_on or after closed_on.
 
-    Readings are counted per station against the register's bounds, which are broadcast after a
-    size check so the readings are not shuffled for the join.
+    Readings are counted per station and date before they meet the register.
     """
-    reg = register.select("station_id", "opened_on", "closed_on")
-    r = clean.where(F.col("timestamp").isNotNull()).select("station_id", "timestamp", F.to_date("timestamp").alias("d"))
-    joined = r.join(reg, "station_id", "inner")
+    days = (
+        clean.where(F.col("timestamp").isNotNull())
+        .groupBy("station_id", F.to_date("timestamp").alias("d"))
+        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count("*").alias("n"))
+    )
+
+    def readings(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
     return (
-        joined.groupBy("station_id", "opened_on", "closed_on")
+        days.join(register.select("station_id", "opened_on", "closed_on"), "station_id")
+        .groupBy("station_id", "opened_on", "closed_on")
         .agg(
-            F.min("timestamp").alias("first_reading"),
-            F.max("timestamp").alias("last_reading"),
-            F.count_if(F.col("d") < F.col("opened_on")).alias("nb_before"),
-            F.count_if(F.col("d") > F.col("closed_on")).alias("nb_after"),
+            F.min("first").alias("first_reading"),
+            F.max("last").alias("last_reading"),
+            readings(F.col("d") < F.col("opened_on")).alias("nb_before"),
+            readings(F.col("d") > F.col("closed_on")).alias("nb_after"),
         )
         .where((F.col("nb_before") > 0) | (F.col("nb_after") > 0))
     )

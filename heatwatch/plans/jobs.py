@@ -20,7 +20,7 @@ from heatwatch.operators import (
     stations,
     summaries,
 )
-from heatwatch.sources import files, tables, workspace
+from heatwatch.sources import files, station_hours, tables, upserts, workspace
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +155,11 @@ def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.dedup_readings(tables.load_raw(spark, data_dir))
 
 
-def latest_delivery_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One reading per station-hour, the latest delivery winning."""
-    return cleaning.latest_delivery_readings(tables.load_raw(spark, data_dir))
+def latest_delivery_readings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """One reading per station-hour, the latest delivery winning, merged into the stored table of current readings."""
+    table = table or workspace.scratch_folder(spark, "station-hours")
+    station_hours.merge(station_hours.delivered_hours(tables.load_raw(spark, data_dir)), table)
+    return station_hours.latest_readings(spark, table)
 
 
 def _station_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,9 +174,12 @@ def _current_revised(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.current_revised_readings(tables.load_raw(spark, data_dir), tables.load_revisions(spark, data_dir))
 
 
-def apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current station-hour readings with the latest corrections merged in."""
-    return _current_revised(spark, data_dir).select(*revisions.REVISED_COLUMNS)
+def apply_revisions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Current station-hour readings with the latest corrections, both merged into the stored table."""
+    table = table or workspace.scratch_folder(spark, "station-hours")
+    delivered = station_hours.delivered_hours(tables.load_raw(spark, data_dir))
+    station_hours.merge(delivered.unionByName(station_hours.corrected_hours(tables.load_revisions(spark, data_dir))), table)
+    return station_hours.revised_readings(spark, table)
 
 
 def heatwave_episodes_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,9 +191,11 @@ def heatwave_episodes_current(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines failing validation, with the first reason."""
-    return quality.quarantine_bad_readings(tables.load_raw(spark, data_dir))
+def quarantine_bad_readings(spark: SparkSession, data_dir: str, clean: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Raw lines failing validation, with the first reason; both they and the passing lines are stored."""
+    clean = clean or workspace.scratch_folder(spark, "clean")
+    quarantine = quarantine or workspace.scratch_folder(spark, "quarantine")
+    return quality.split_by_quality(tables.load_raw(spark, data_dir), clean, quarantine)
 
 
 def data_quality_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,10 +253,11 @@ def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_name_history(_clean(spark, data_dir))
 
 
-def station_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station register merged with what the readings show."""
+def station_register_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The station register merged with what the readings show, upserted into the stored register."""
     clean = cleaning.normalize_readings(tables.load_raw(spark, data_dir), keep=["received_at"])
-    return stations.station_register_upsert(tables.load_stations(spark, data_dir), clean)
+    merged = stations.station_register_upsert(tables.load_stations(spark, data_dir), clean)
+    return upserts.upsert(merged, table or workspace.scratch_folder(spark, "register"), ["station_id"])
 
 
 def unregistered_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,3 +412,18 @@ def next_day_tmax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def heatwave_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heatwave-day probability per station-date from the three previous dates."""
     return models.heatwave_day_classifier(_station_days(spark, data_dir), _heatwave_days(spark, data_dir))
+
+
+def heat_episode_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isolated hot days, heat waves and full heatwaves of each station."""
+    return episodes.heat_episode_types(_station_days(spark, data_dir), tables.load_thresholds(spark, data_dir))
+
+
+def excess_heat_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity of every three-day spell at each station."""
+    return climate.excess_heat_factor(_station_days(spark, data_dir))
+
+
+def delivery_quality_gate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Quality figures per delivered file; only files that pass are published."""
+    return quality.publish_accepted_files(tables.load_raw(spark, data_dir), folder or workspace.scratch_folder(spark, "gate"))
