@@ -275,21 +275,17 @@ def heatwave_day_counts_by_year(days: DataFrame) -> DataFrame:
     )
 
 
-def episode_intensity(
-    days: DataFrame, extremes: DataFrame, thresholds: DataFrame, min_days: int = MIN_EPISODE_DAYS
-) -> DataFrame:
+def episode_intensity(extremes: DataFrame, thresholds: DataFrame, min_days: int = MIN_EPISODE_DAYS) -> DataFrame:
     """Per episode: excess of the daily maximum over the day threshold summed over its days,
     the peak daily maximum and the mean daily minimum.
 
-    The episode's days are its heatwave days, found with the same run numbering as
-    heatwave_episodes and joined to their extremes on the full station-day key.
+    The episode's days are found as for heatwave_episodes and carry their temperatures along.
     """
-    keys = ["departement", "station_id", "station_name"]
+    keys, values = ["departement", "station_id", "station_name"], ["temperature_jour_c", "temperature_nuit_c"]
+    days = qualifying_days(extremes, thresholds, *values, [*keys, "date", *values])
     runs = number_runs(days, ["departement", "station_id"], "date", ["station_name"])
     t = F.broadcast(thresholds.withColumnRenamed("departement", "_t_dept"))
-    joined = runs.join(extremes, [*keys, "date"], "inner").join(
-        t, (F.col("departement") == F.col("_t_dept")) & _valid_on("date"), "inner"
-    )
+    joined = runs.join(t, (F.col("departement") == F.col("_t_dept")) & _valid_on("date"), "inner")
     return (
         joined.groupBy(*keys, F.col("run_id").alias("sequence_id"))
         .agg(

@@ -96,9 +96,7 @@ def heatwave_day_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 def episode_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Excess heat, peak and mean night of each heatwave episode."""
-    extremes = _extremes(spark, data_dir)
-    thresholds = tables.load_thresholds(spark, data_dir)
-    return episodes.episode_intensity(episodes.heatwave_days(extremes, thresholds), extremes, thresholds)
+    return episodes.episode_intensity(_extremes(spark, data_dir), tables.load_thresholds(spark, data_dir))
 
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

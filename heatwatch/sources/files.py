@@ -33,19 +33,31 @@ def read_delivered_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
     Files may order their columns differently or have further ones. Those with the same header are
     read together; a file that lacks a required column fails the read. An empty field reads as null.
-    gzip files are decompressed on read, one task per file.
+    gzip files are decompressed on read, one task per file. Lines carry the source_file and received_at
+    of their file, or else its name and time of change.
     """
     lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
     names = [F.col("value").contains(name) for name in ("NUM_POSTE", "AAAAMMJJHH")]
     headers = lines.where(names[0] & names[1]).groupBy("value").agg(F.collect_set("file").alias("files")).orderBy("value")
     parts = [
-        require_columns(spark.read.options(**CSV_OPTIONS).csv([unquote(f) for f in header.files])) for header in headers.collect()
+        _with_delivery(require_columns(spark.read.options(**CSV_OPTIONS).csv([unquote(f) for f in header.files])))
+        for header in headers.collect()
     ]
     if not parts:
-        return require_columns(spark.read.options(**CSV_OPTIONS).csv(path))
+        return _with_delivery(require_columns(spark.read.options(**CSV_OPTIONS).csv(path)))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def _with_delivery(raw: DataFrame) -> DataFrame:
+    if "source_file" not in raw.columns:
+        escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+        raw = raw.select("*", F.url_decode(escaped).alias("source_file"), F.col("_metadata.file_modification_time").alias("changed_at"))
+    else:
+        raw = raw.select("*", F.col("_metadata.file_modification_time").alias("changed_at"))
+    received = "received_at" if "received_at" in raw.columns else "changed_at"
+    return raw.withColumn("received_at", F.col(received).cast("timestamp_ntz")).drop("changed_at")
+
+
 def require_columns(raw: DataFrame, required: Iterable[str] = REQUIRED_RAW_COLUMNS) -> DataFrame:
     """Fail when a required column is absent, rather than reading another column in its place."""
     missing = [c for c in required if c not in raw.columns]

@@ -8,6 +8,7 @@ from heatwatch.operators import climate, episodes, quality
 from heatwatch.operators.schema import RAW_SCHEMA
 from heatwatch.sources import station_hours, upserts
 from heatwatch.sources.workspace import scratch_folder
+from heatwatch.streaming import jobs
 from heatwatch.streaming.jobs import REVISION_SCHEMA
 
 DAY_VALUES = "station_id string, departement string, date date, day_c double, night_c double"
@@ -37,6 +38,19 @@ def test_station_hours_take_merges_in_any_order_and_twice(spark):
     assert found == [(2023, 12, 20.0, False), (2024, 12, 30.0, False), (2024, 13, 33.0, True)]
 
 
+def test_plain_files_are_ingested_once(spark, tmp_path):
+    """Files without delivery columns and with their own column order, each as a station network sends it."""
+    header = "NUM_POSTE;NOM_USUEL;LAT;LON;ALTI;AAAAMMJJHH;T;TN;TX"
+    (tmp_path / "in").mkdir()
+    base = scratch_folder(spark, "ingest")
+    for name, text in (("a b.csv", f"{header}\n13000001;A;1;2;3;2024070112;30;20;31\n"), ("c.csv", f"X;{header}\nx;13000002;B;1;2;3;2024070113;25;20;31\n")):
+        (tmp_path / "in" / name).write_text(text)
+        for _ in range(2):
+            found = jobs.incremental_ingest(spark, str(tmp_path / "in"), f"{base}/table", f"{base}/checkpoint")
+    assert sorted((r.station_id, r.t_c, r.source_file) for r in found.collect()) == [("13000001", 30.0, "a b.csv"), ("13000002", 25.0, "c.csv")]
+    assert found.where("received_at IS NULL").count() == 0
+
+
 def test_a_change_cut_short_is_finished_by_the_next(spark):
     table = scratch_folder(spark, "register")
     rows = [spark.createDataFrame(r, "id string, n int") for r in ([("a", 1), ("b", 1)], [("a", 2), ("c", 2)], [("c", 3)])]
