@@ -95,6 +95,20 @@ def heatwave_days(extremes: DataFrame, thresholds: DataFrame, extra_keys: Sequen
     )
 
 
+def with_heatwave_flag(extremes: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """All station-days, with heatwave telling which of them heatwave_days would keep."""
+    limits = thresholds.groupBy(F.col("departement").alias("_t_dept")).agg(
+        F.collect_list(F.struct("day_min_c", "night_min_c", "valid_from", "valid_to")).alias("_limits")
+    )
+
+    def reached(t: F.Column) -> F.Column:
+        valid = (F.col("date") >= t["valid_from"]) & (t["valid_to"].isNull() | (F.col("date") <= t["valid_to"]))
+        return valid & (F.col("temperature_jour_c") >= t["day_min_c"]) & (F.col("temperature_nuit_c") >= t["night_min_c"])
+
+    joined = extremes.join(F.broadcast(limits), F.col("departement") == F.col("_t_dept"), "left")
+    return joined.withColumn("heatwave", F.coalesce(F.exists("_limits", reached), F.lit(False))).drop("_t_dept", "_limits")
+
+
 def seasonal_heatwave_days(extremes: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Station-days that reach their department's thresholds for the month, with their temperatures.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from heatwatch.functions.parsing import DECIMAL_PATTERN, is_blank, is_number, parse_reading_time
 from heatwatch.operators.cleaning import CLEAN_READINGS_DELIVERED_SQL, CLEAN_READINGS_SQL, LATEST_DELIVERY_READINGS_SQL, normalize_readings
 from heatwatch.operators.schema import CODED_MEASURES
+from heatwatch.sources.upserts import exists
 
 TEMPERATURE_TEXT = ["T", "TN", "TX"]
 PLAUSIBLE_MIN_C = -60.0
@@ -49,14 +50,23 @@ def quarantine_bad_readings(raw: DataFrame) -> DataFrame:
     )
 
 
+def append_new_files(rows: DataFrame, path: str) -> None:
+    """Append the rows of delivered files that have none at path yet, so that a repeated run adds nothing."""
+    if exists(rows.sparkSession, path):
+        held = rows.sparkSession.read.parquet(path).select(F.col("source_file").alias("held")).distinct()
+        rows = rows.join(held, F.col("source_file").eqNullSafe(F.col("held")), "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
 def split_by_quality(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Append passing lines to the clean readings and failing ones to the quarantine; returns the latter.
+    """Add passing lines to the clean readings and failing ones to the quarantine; returns the latter.
 
     The clean readings keep source_file and received_at. The quarantine keeps only what identifies a line.
+    raw holds whole files; those already stored are left as they are.
     """
     passing = raw.where(rejection_reason().isNull())
-    normalize_readings(passing, keep=["source_file", "received_at"]).write.mode("append").parquet(clean_path)
-    quarantine_bad_readings(raw).write.mode("append").parquet(quarantine_path)
+    append_new_files(normalize_readings(passing, keep=["source_file", "received_at"]), clean_path)
+    append_new_files(quarantine_bad_readings(raw), quarantine_path)
     return raw.sparkSession.read.parquet(quarantine_path)
 
 
@@ -92,12 +102,15 @@ def delivery_figures(raw: DataFrame, max_missing_pct: float = 10.0, max_repeated
 
 
 def publish_accepted_files(raw: DataFrame, folder: str) -> DataFrame:
-    """Store each file's figures, the clean readings of accepted files and the held lines of the others."""
-    delivery_figures(raw).write.mode("append").parquet(f"{folder}/figures")
+    """Store each file's figures, the clean readings of accepted files and the held lines of the others.
+
+    raw holds whole files; those already judged are left as they are.
+    """
+    append_new_files(delivery_figures(raw), f"{folder}/figures")
     figures = raw.sparkSession.read.parquet(f"{folder}/figures")
     accepted = raw.join(figures.where("accepted"), "source_file", "left_semi")
-    normalize_readings(accepted, keep=["source_file", "received_at"]).write.mode("append").parquet(f"{folder}/clean")
-    raw.join(figures.where("NOT accepted"), "source_file", "left_semi").write.mode("append").parquet(f"{folder}/held")
+    append_new_files(normalize_readings(accepted, keep=["source_file", "received_at"]), f"{folder}/clean")
+    append_new_files(raw.join(figures.where("NOT accepted"), "source_file", "left_semi"), f"{folder}/held")
     return figures
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwatch.functions.numeric import EARTH_RADIUS_KM, great_circle_km
+from heatwatch.functions.parsing import is_number, parse_decimal
+from heatwatch.operators.cleaning import CLEAN_READINGS_SQL
 from heatwatch.operators.episodes import HEATWAVE_DAYS_SQL
 from heatwatch.operators.graph import connected_components
 from heatwatch.sources.workspace import stored
@@ -24,6 +26,10 @@ NEIGHBOUR_CELL_KM = 50.0
 # Factor by which the cells of the neighbour search widen from one pass to the next.
 GROWTH = 4
 CLUSTER_LINK_KM = 50.0
+GRID_STEP = 0.25
+GRID_REACH_KM = 100.0
+# A station less than a millimetre from a grid point is on it.
+ON_POINT_KM = 1e-6
 
 
 def _xyz(lat: str = "lat", lon: str = "lon") -> list[F.Column]:
@@ -167,7 +173,56 @@ def heat_cluster_components(heat_days: DataFrame, stations: DataFrame, link_km:
     )
 
 
-# Reference SQL (DuckDB dialect) for the spatial queries, over views stations, hourly_raw and
+def _grid_points(lat: F.Column, lon: F.Column, reach_km: float, step: float) -> F.Column:
+    """array<struct<lat, lon>> of all grid points within reach_km of a place, and some just beyond.
+
+    Row by row of the grid: the reach there is a span of longitudes, which may cross the 180th meridian
+    or, near a pole, go all round.
+    """
+    angle = reach_km / EARTH_RADIUS_KM
+    rows = F.sequence(
+        F.greatest(F.ceil((lat - math.degrees(angle)) / step) - 1, F.lit(math.ceil(-90 / step))),
+        F.least(F.floor((lat + math.degrees(angle)) / step) + 1, F.lit(math.floor(90 / step))),
+    )
+
+    def points(row: F.Column) -> F.Column:
+        here, there = F.radians(lat), F.radians(row * step)
+        span = (math.cos(angle) - F.sin(here) * F.sin(there)) / (F.cos(here) * F.cos(there))
+        half = F.degrees(F.acos(F.least(F.greatest(span, F.lit(-1.0)), F.lit(1.0))))
+        parts = []
+        for turn in (-360, 0, 360):
+            low = F.greatest(F.ceil((lon + turn - half) / step) - 1, F.lit(math.ceil(-180 / step)))
+            high = F.least(F.floor((lon + turn + half) / step) + 1, F.lit(math.ceil(180 / step) - 1))
+            parts.append(F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<bigint>")))
+        columns = F.array_distinct(F.concat(*parts))
+        return F.transform(columns, lambda column: F.struct((row * step).alias("lat"), (column * step).alias("lon")))
+
+    return F.flatten(F.transform(rows, points))
+
+
+def heat_map_grid(clean: DataFrame, step: float = GRID_STEP, reach_km: float = GRID_REACH_KM) -> DataFrame:
+    """Daily maximum temperatures between stations, on the multiples of `step` degrees.
+
+    A grid point's tx_c is the mean over the stations of the date within reach_km, weighted by the
+    inverse square of their distance; stations on the point itself count alone. A station has one
+    value a date, its largest tx_c, and one place, the smallest LAT and LON it was reported at.
+    """
+    lat, lon = parse_decimal("LAT"), parse_decimal("LON")
+    placed = clean.select("station_id", F.to_date("timestamp").alias("date"), "tx_c", F.struct(lat.alias("lat"), lon.alias("lon")).alias("place"))
+    placed = placed.where(F.col("date").isNotNull() & is_number("tx_c") & F.col("place.lat").between(-90, 90) & F.col("place.lon").between(-180, 180))
+    days = placed.groupBy("station_id", "date").agg(F.max("tx_c").alias("value"), F.min("place").alias("place"))
+    near = days.select("date", "value", "place", F.explode(_grid_points(F.col("place.lat"), F.col("place.lon"), reach_km, step)).alias("point"))
+    km = great_circle_km(F.col("place.lat"), F.col("place.lon"), F.col("point.lat"), F.col("point.lon"))
+    near = near.select("date", "value", "point.lat", "point.lon", km.alias("km")).where(F.col("km") <= reach_km)
+    on_it = F.col("km") < ON_POINT_KM
+    weight = F.when(~on_it, 1 / (F.col("km") * F.col("km")))
+    return near.groupBy("date", "lat", "lon").agg(
+        F.coalesce(F.avg(F.when(on_it, F.col("value"))), F.sum(F.col("value") * weight) / F.sum(weight)).alias("tx_c"),
+        F.count("*").alias("nb_stations"),
+    )
+
+
+# Reference SQL (DuckDB dialect) for the spatial queries, over views stations, hourly_raw, network_hourly and
 # heat_thresholds. They compare every pair of stations (of a date), which states the result
 # plainly but grows with the square of the stations: a check, not a plan for large data.
 def _haversine_sql(a: str, b: str) -> str:
@@ -209,3 +264,26 @@ SELECT "date", station_id, component_id,
        CAST(count(*) OVER (PARTITION BY "date", component_id) AS BIGINT) AS component_size
 FROM comp
 """
+
+_NUMBER_SQL = r"CASE WHEN regexp_full_match({0}, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') THEN TRY_CAST(trim({0}) AS DOUBLE) END"
+
+HEAT_MAP_GRID_SQL = f"""
+WITH r AS (
+  SELECT station_id, CAST("timestamp" AS DATE) AS "date", tx_c, {_NUMBER_SQL.format("LAT")} AS lat, {_NUMBER_SQL.format("LON")} AS lon
+  FROM ({CLEAN_READINGS_SQL.replace("hourly_raw", "network_hourly")}) WHERE "timestamp" IS NOT NULL AND NOT isnan(tx_c)
+),
+d AS (
+  SELECT station_id, "date", max(tx_c) AS v, min({{'lat': lat, 'lon': lon}}) AS p
+  FROM r WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 GROUP BY station_id, "date"
+),
+a AS (SELECT DISTINCT p, p.lat AS lat, p.lon AS lon FROM d),
+b AS (SELECT i * 0.25::DOUBLE AS lat, j * 0.25::DOUBLE AS lon FROM range(-360, 361) x(i), range(-720, 720) y(j)),
+near AS (
+  SELECT a.p, b.lat, b.lon, {_haversine_sql("a", "b")} AS km FROM a JOIN b ON b.lat BETWEEN a.lat - 1 AND a.lat + 1
+  WHERE km <= 100
+)
+SELECT "date", near.lat, near.lon,
+       coalesce(avg(v) FILTER (WHERE km < 1e-6), sum(v / (km * km)) FILTER (WHERE km >= 1e-6) / sum(1 / (km * km)) FILTER (WHERE km >= 1e-6)) AS tx_c,
+       count(*) AS nb_stations
+FROM d JOIN near USING (p) GROUP BY "date", near.lat, near.lon
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from heatwatch.functions.parsing import is_number
 from heatwatch.operators.cleaning import CLEAN_READINGS_DELIVERED_SQL, CLEAN_READINGS_SQL
-from heatwatch.operators.episodes import HEATWAVE_DAYS_SQL
+from heatwatch.operators.episodes import HEATWAVE_DAYS_SQL, with_heatwave_flag
 
 
 def station_name_history(clean: DataFrame) -> DataFrame:
@@ -91,28 +91,34 @@ def unregistered_stations(clean: DataFrame, register: DataFrame) -> DataFrame:
     return per_station.join(ids, "station_id", "left_anti")
 
 
-def station_profile(
-    clean: DataFrame, register: DataFrame, departments: DataFrame, heatwave_days: DataFrame
-) -> DataFrame:
+def station_profile(clean: DataFrame, register: DataFrame, departments: DataFrame, thresholds: DataFrame) -> DataFrame:
     """One descriptive row per station of the clean readings.
 
-    Readings and heatwave days are each reduced to one row per station before the joins; the
-    few departments are broadcast.
+    The readings are read once and reduced to station-days, which give both the counts and the heatwave
+    days; the few departments are broadcast.
     """
-    per_station = clean.groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("nb_releves"),
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
+    days = clean.groupBy("departement", "station_id", "station_name", F.to_date("timestamp").alias("date")).agg(
+        F.count("*").alias("n"),
         F.max(F.when(is_number("t_c"), F.col("t_c"))).alias("max_t_c"),
+        F.max("tx_c").alias("temperature_jour_c"),
+        F.min("tn_c").alias("temperature_nuit_c"),
+    )
+    dates = with_heatwave_flag(days, thresholds).groupBy("station_id", "date").agg(
+        F.sum("n").alias("n"), F.max("max_t_c").alias("max_t_c"), F.max("heatwave").alias("heatwave")
+    )
+    per_station = dates.groupBy("station_id").agg(
+        F.sum("n").alias("nb_releves"),
+        F.min(F.year("date")).alias("first_year"),
+        F.max(F.year("date")).alias("last_year"),
+        F.max("max_t_c").alias("max_t_c"),
+        F.count_if("heatwave").alias("nb_heatwave_days"),
     )
-    hw = heatwave_days.groupBy("station_id").agg(F.count_distinct("date").alias("nb_heatwave_days"))
     reg = register.select("station_id", "alti", "station_kind")
     dept = F.broadcast(departments.select("departement", "dept_name", "region"))
     return (
         per_station.withColumn("departement", F.substring("station_id", 1, 2))
         .join(dept, "departement", "left")
         .join(reg, "station_id", "left")
-        .join(hw, "station_id", "left")
         .select(
             "station_id",
             "departement",
@@ -124,7 +130,7 @@ def station_profile(
             "first_year",
             "last_year",
             "max_t_c",
-            F.coalesce("nb_heatwave_days", F.lit(0)).cast("long").alias("nb_heatwave_days"),
+            "nb_heatwave_days",
         )
     )
 

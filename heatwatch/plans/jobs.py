@@ -269,7 +269,7 @@ def station_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         _clean(spark, data_dir),
         tables.load_stations(spark, data_dir),
         tables.load_departments(spark, data_dir),
-        _heatwave_days(spark, data_dir),
+        tables.load_thresholds(spark, data_dir),
     )
 
 
@@ -288,6 +288,11 @@ def heat_cluster_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.heat_cluster_components(_heatwave_days(spark, data_dir), tables.load_stations(spark, data_dir))
 
 
+def heat_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily maximum temperatures on a regular grid between the stations that report side by side."""
+    return spatial.heat_map_grid(cleaning.normalize_readings(tables.load_table(spark, data_dir, "network_hourly")))
+
+
 def station_temperature_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest and lowest temperature ever read per station, and when."""
     return climate.station_temperature_records(_clean(spark, data_dir))

@@ -69,3 +69,17 @@ def test_alerts_come_without_further_heat_and_whatever_a_clock_error(spark):
         spark.createDataFrame(lines, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
         stream.run_to_sink(stream.hot_alerts_stream(stream.raw_line_stream(spark, f"{base}/in")), f"{base}/out", f"{base}/state")
     assert [(r.timestamp, r.alert_t_c) for r in spark.read.parquet(f"{base}/out").collect()] == [(start, 36.0)]
+
+
+def test_streamed_episodes_are_written_once_when_they_have_ended(spark):
+    """Two runs with a cool day between them, cut by batches, of which each is a restart."""
+    base = scratch_folder(spark, "episodes")
+    limits = spark.createDataFrame([("13", 35.0, 24.0, dt.date(2000, 1, 1), None)], episodes.THRESHOLD_SCHEMA)
+    seen = []
+    for hot, cool in (((1, 2, 3), (4,)), ((5, 6), ()), ((7, 8), (11,)), ((), (16,))):
+        hours = [(dt.datetime(2024, 7, d, 12), t) for part, t in ((hot, "36"), (cool, "20")) for d in part]
+        spark.createDataFrame([line(h, h, t) for h, t in hours], RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        days = stream.closed_days_stream(stream.raw_line_stream(spark, f"{base}/in"))
+        stream.run_batches(days, stream.episodes_writer(limits, f"{base}/out"), f"{base}/state", "append")
+        seen.append(sorted((r.date_debut.day, r.date_fin.day, r.duree_jours) for r in stream.read_episodes(spark, f"{base}/out").collect()))
+    assert seen == [[], [], [(1, 3, 3)], [(1, 3, 3), (5, 8, 4)]]

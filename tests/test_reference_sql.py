@@ -13,7 +13,7 @@ from heatwatch.plans import jobs
 
 from result_rows import norm, rows_of, sort_key
 
-TABLES = ["hourly_raw", "revisions", "stations", "departments", "heat_thresholds"]
+TABLES = ["hourly_raw", "revisions", "stations", "departments", "heat_thresholds", "network_hourly"]
 
 CASES = {
     "normalize_readings": (jobs.normalize_readings, cleaning.CLEAN_READINGS_SQL, False),
@@ -74,7 +74,10 @@ CASES = {
     "station_warming_trend": (jobs.station_warming_trend, climate.STATION_WARMING_TREND_SQL, False),
     "station_neighbours": (jobs.station_neighbours, spatial.STATION_NEIGHBOURS_SQL, False),
     "heat_cluster_components": (jobs.heat_cluster_components, spatial.HEAT_CLUSTER_COMPONENTS_SQL, False),
+    "heat_map_grid": (jobs.heat_map_grid, spatial.HEAT_MAP_GRID_SQL, False),
     "csv_declared_schema": (jobs.csv_declared_schema, files.CSV_DECLARED_SCHEMA_SQL, False),
+    "parquet_roundtrip": (jobs.parquet_roundtrip, cleaning.CLEAN_READINGS_SQL, False),
+    "avro_roundtrip": (jobs.avro_roundtrip, cleaning.CLEAN_READINGS_SQL, False),
     "parquet_partitioned_scan": (jobs.parquet_partitioned_scan, files.PARQUET_PARTITIONED_SCAN_SQL, False),
     "apply_revisions": (jobs.apply_revisions, revisions.APPLY_REVISIONS_SQL, False),
     "heatwave_episodes_current": (jobs.heatwave_episodes_current, revisions.HEATWAVE_EPISODES_CURRENT_SQL, False),

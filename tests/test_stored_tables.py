@@ -86,8 +86,18 @@ def test_only_accepted_files_are_published(spark):
     repeated = [line("2024070110", "20", file="r")] * 2
     missing = [line("2024070110", None, file="m")]
     folder = scratch_folder(spark, "gate")
-    found = quality.publish_accepted_files(spark.createDataFrame(good + repeated + missing, RAW_SCHEMA), folder)
+    for lines in (good, good + repeated + missing):  # the first file comes twice
+        found = quality.publish_accepted_files(spark.createDataFrame(lines, RAW_SCHEMA), folder)
     figures = {r.source_file: tuple(r)[1:] for r in found.collect()}
     assert figures["f"] == (3, 2, 200 / 3, 0.0, 0.0, 50.0, True)
     assert figures["r"] == (2, 1, 100.0, 0.0, 50.0, 0.0, False) and figures["m"] == (1, 1, 100.0, 100.0, 0.0, 0.0, False)
     assert spark.read.parquet(f"{folder}/clean").count() == 3 and spark.read.parquet(f"{folder}/held").count() == 3
+
+
+def test_lines_are_split_once_however_often_the_job_runs(spark):
+    raw = [line("2024070110", "20"), line("bad", "21"), line("2024070111", "99", file="g")]
+    folder = scratch_folder(spark, "split")
+    for lines in (raw[:2], raw, raw):
+        held = quality.split_by_quality(spark.createDataFrame(lines, RAW_SCHEMA), f"{folder}/clean", f"{folder}/held")
+    assert sorted((r.source_file, r.reason) for r in held.collect()) == [("f", "bad_time"), ("g", "out_of_range")]
+    assert spark.read.parquet(f"{folder}/clean").count() == 1
