@@ -51,7 +51,7 @@ def parse(symbols: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarr
     high = np.zeros(len(label), bool)
     high[1:-1] = (label[1:-1] > label[:-2]) & (label[1:-1] > label[2:])
     high[begins] = True
-    high[begins[1:] - 1] &= np.isin(begins[1:] - 1, begins)
+    high[begins[1:] - 1] &= np.diff(begins) == 1
     phrase = np.flatnonzero(high)
     return flat.span_hashes(symbols, phrase, np.append(phrase[1:], len(symbols))), np.searchsorted(phrase, begins)
 
@@ -68,7 +68,8 @@ def _fingerprints(texts: pd.Series) -> list[str]:
             names, begins = parse(names, begins)
         owner = np.repeat(np.arange(len(filled)), np.diff(begins, append=len(names)))
         short = (names >> np.uint64(64 - 4 * DIGITS)) | owner.astype(np.uint64) << np.uint64(4 * DIGITS)
-        short = np.unique(short)
+        short.sort()
+        short = short[np.append(True, short[1:] != short[:-1])]
         owner = (short >> np.uint64(4 * DIGITS)).astype(np.int64)
         first = np.searchsorted(owner, np.arange(len(filled) + 1))
         digits = short.astype(">u4").tobytes().hex()
