@@ -169,12 +169,11 @@ def read_partitioned(
 
 
 def heat_report(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """The four report answers over stored clean readings, one JSON line per answer row.
+    """The four report answers over stored clean readings, in one table ordered by section.
 
-    section names the answer (hot_hourly_readings, heat_frequency_by_decade,
-    longest_heatwave_by_department, top_hottest_days); payload is the answer row as JSON. All
-    four answers are planned over the one stored copy, whose scan reads only the columns each
-    needs.
+    section names the answer (heat_frequency_by_decade, hot_hourly_readings,
+    longest_heatwave_by_department, top_hottest_days), whose rows keep their order and fill its own
+    columns; the others are null. The scan of the stored copy reads only the columns each needs.
     """
     from heatwatch.operators import daily, episodes, summaries
 
@@ -186,14 +185,10 @@ def heat_report(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
         ),
         "top_hottest_days": summaries.top_hottest_days(daily.daily_department_max(readings)),
     }
-    parts = [
-        df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("payload"))
-        for name, df in answers.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [df.select(F.lit(name).alias("section"), "*") for name, df in answers.items()]
+    report = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    hottest = [F.desc("temperature_c"), F.desc("temperature_max_c")]
+    return report.orderBy("section", *hottest, "decennie", "timestamp", "date", "departement", "station_id")
 
 
 def format_figures(copies: dict[str, DataFrame], threshold: float = 35.0) -> DataFrame:

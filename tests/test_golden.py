@@ -8,6 +8,7 @@ import pytest
 
 from heatwatch.operators import daily, episodes, summaries
 from heatwatch.operators.schema import CLEAN_SCHEMA
+from heatwatch.sources.files import heat_report
 
 
 def readings(spark, rows):
@@ -59,6 +60,16 @@ def test_hot_day_count_is_strict(summer):
     assert summaries.hot_day_count(summer).first()[0] == 5
 
 
+def test_report_holds_all_answers_in_order(spark, summer):
+    rows = heat_report(summer, episodes.default_thresholds(spark)).collect()
+    parts = {name: [r for r in rows if r.section == name] for name in dict.fromkeys(r.section for r in rows)}
+    assert list(parts) == ["heat_frequency_by_decade", "hot_hourly_readings", "longest_heatwave_by_department", "top_hottest_days"]
+    assert [(r.decennie, r.frequence_releves_ge_35c_pct) for r in parts["heat_frequency_by_decade"]] == [(1990, 25.0), (2010, 85.71)]
+    assert [r.temperature_c for r in parts["hot_hourly_readings"]] == [40.5, 39.5, 38.5, 36.5, 35.5, 35.25, 35.0]
+    assert [(r.departement, r.duree_jours) for r in parts["longest_heatwave_by_department"]] == [("13", 3), ("33", 3)]
+    assert [r.temperature_max_c for r in parts["top_hottest_days"]][:2] == [40.5, 39.5] and len(parts["top_hottest_days"]) == 10
+
+
 def aug(sid, name, days, tx=36.0, tn=25.0, hour=14, month="2024-08"):
     return [(sid, name, f"{month}-{d:02d} {hour:02d}", tx, tn, tx) for d in days]
 
