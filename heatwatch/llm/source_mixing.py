@@ -79,11 +79,25 @@ def fill_knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
 
 
 def documents_by_size(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each size to take for about budget words in all."""
-    total = int(sizes @ counts)
+    """How many documents of each size to take for about budget words in all.
+
+    Sizes too long for the knapsack come first, longest first. Each gets what it and longer ones lack
+    of their share, and at least so many that the shorter documents can fill the rest. If more than
+    KNAPSACK_WORDS are left in the end, no document that isn't taken fits.
+    """
+    total = shorter = int(sizes @ counts)
     if budget >= total:
         return counts
-    exact = counts * (budget / max(total, 1))
+    taken, left = np.zeros(len(sizes), np.int64), budget
+    for i in np.argsort(-sizes, kind="stable"):
+        size, count = int(sizes[i]), int(counts[i])
+        if size <= KNAPSACK_WORDS:
+            break
+        shorter -= size * count
+        share, least = round((left - shorter * budget / total) / size), -((shorter - left) // size)
+        taken[i] = min(max(share, least, 0), left // size, count)
+        left -= size * int(taken[i])
+    exact = np.where(sizes > KNAPSACK_WORDS, taken, counts * min(left / max(shorter, 1), 1))
     taken = np.floor(exact).astype(np.int64)
     left = budget - int(sizes @ taken)
     for i in np.argsort(taken - exact, kind="stable"):

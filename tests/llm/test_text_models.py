@@ -120,6 +120,19 @@ def test_knapsack_finds_the_largest_sum():
         assert (taken <= counts).all() and taken @ sizes == best
 
 
+def test_very_long_documents_leave_no_gap():
+    cases = [
+        ([100, 1_000_000], [10_000, 1], 1_000_000),
+        ([100, 1_000_000], [5_000, 1], 1_200_000),
+        ([1, 90, 110, 300_000, 2_000_000], [200, 9_000, 9_000, 3, 2], 3_123_450),
+        ([0, 7, 70_000], [5, 100_000, 40], 1_500_000),
+    ]
+    for sizes, counts, budget in cases:
+        taken = source_mixing.documents_by_size(np.array(sizes), np.array(counts), budget)
+        assert (taken >= 0).all() and (taken <= counts).all()
+        assert budget - 10 <= taken @ np.array(sizes) <= budget
+
+
 def test_pipeline_keeps_columns_and_its_order(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet").limit(120)
     columns = documents.columns
