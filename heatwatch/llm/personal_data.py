@@ -72,6 +72,9 @@ KINDS = [
         r"(?i)\b(?:phone|tel|telephone|call|mobile|fax|cell|telefon|telefono|appelez)\b",
     ),
 ]
+# Card numbers inside a longer row of digits: unbroken, or in groups of four with or without a shorter last one.
+GROUPED = r"[0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4}"
+CARDS_IN_A_ROW = [rf"(?<![0-9])(?=({card})(?![0-9]))" for card in ("[0-9]{16,19}", GROUPED, GROUPED + r"\2[0-9]{1,3}")]
 VOTES = ["form", "gazetteer", "context"]
 CONTEXT = 40
 ROUNDS = 50
@@ -106,6 +109,36 @@ def _right(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _cards_in_a_row(match: Column) -> Column:
+    """Right card numbers that begin and end with a group of digits of a match; they may overlap.
+
+    The patterns match the empty places before the numbers. The space in front keeps a match at the
+    very beginning from being lost when the text is split there.
+    """
+    text = F.concat(F.lit(" "), match["value"])
+
+    def found(pattern: str) -> Column:
+        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+        gaps = F.transform(F.split(text, pattern, -1), F.length)
+
+        def place(value: Column, i: Column) -> Column:
+            start = F.aggregate(F.slice(gaps, F.lit(1), i + 1), match["start"] - 1, lambda a, b: a + b)
+            return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
+
+        return F.transform(values, place)
+
+    return F.filter(F.concat(*map(found, CARDS_IN_A_ROW)), lambda s: _right("card", s["value"]))
+
+
+def _apart(found: Column) -> Column:
+    """Spans from left to right without those that overlap one already kept."""
+
+    def keep(kept: Column, s: Column) -> Column:
+        return F.when(F.coalesce(F.try_element_at(kept, F.lit(-1))["end"] <= s["start"], F.lit(True)), F.concat(kept, F.array(s))).otherwise(kept)
+
+    return F.aggregate(F.array_sort(found), F.slice(found, 1, 0), keep)
+
+
 def _votes(kind: Kind, text: Column, span: Column) -> Column:
     """Votes of the labelers on a span: its checks, the gazetteer, the words before it."""
     start = F.greatest(span["start"] - CONTEXT, F.lit(0))
@@ -141,6 +174,8 @@ def found_spans(documents: DataFrame) -> DataFrame:
         loose = F.when(may & F.col("text").rlike(kind.loose_hint), spans(F.col("text"), kind.loose)).otherwise(F.array().cast(none))
         rows = rows.withColumns({f"all_{kind.name}": strict, f"more_{kind.name}": loose})
     rows = rows.withColumns({k.name: _right_spans(k) for k in KINDS})
+    joined = F.filter("all_card", lambda s: (F.length(s["value"]) > 16) & ~_right("card", s["value"]))
+    rows = rows.withColumn("more_card", F.concat("more_card", F.flatten(F.transform(joined, _cards_in_a_row))))
     return rows.select("doc_id", *map(_places, KINDS), *[_voted(k, F.col("text")) for k in KINDS])
 
 
@@ -202,7 +237,7 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     """For every row: doc_id, and arrays base and spans of struct<kind, start, end>.
 
     base holds the strict spans, by kind (email, ip, card, phone) and start; spans holds these and
-    the ones the classifier adds, none of which overlaps a strict span. Positions count code points,
+    the ones the classifier adds, none of which overlaps another span of its kind or a strict one. Positions count code points,
     end exclusive. A null text is empty and has none; so is an empty table's result. Rows that
     repeat are judged each on its own.
     """
@@ -218,7 +253,7 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     for i, kind in enumerate(KINDS):
         weights = span_classifier({tuple(r[v] for v in VOTES): r["count"] for r in counted if r.kind == i})
         own = F.transform(kind.name, _named(kind))
-        more = F.filter(f"votes_{kind.name}", _accepted(weights, strict))
+        more = _apart(F.filter(f"votes_{kind.name}", _accepted(weights, strict)))
         base.append(own)
         every.append(F.array_sort(F.concat(own, F.transform(more, _named(kind)))))
     return rows.select("doc_id", F.concat(*base).alias("base"), F.concat(*every).alias("spans"))

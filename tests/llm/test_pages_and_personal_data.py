@@ -70,6 +70,23 @@ def test_personal_spans(spark):
     assert personal_data.personal_spans(df.limit(0)).count() == 0
 
 
+def test_cards_beside_other_numbers(spark):
+    # Made-up numbers that pass the checksum.
+    card, grouped = "4111111111111111", "5500 0000 0000 0004"
+    texts = {
+        f"é {card} {card}": [card, card],
+        f"card {grouped} {grouped}, then": [grouped, grouped],
+        f"2024 {grouped} 123": [grouped],
+        f"visa {card} 12 and {card[:-1]}2 {card[:-1]}3": [card],
+        f"plain {card}": [card],
+        card * 2: [],
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.personal_spans(df).collect()}
+    for i, (text, cards) in enumerate(texts.items()):
+        assert [text[s.start : s.end] for s in found[i] if s.kind == "card"] == cards
+
+
 def test_votes_that_agree_are_right():
     right = personal_data.reliabilities({(1, 1, 1): 80, (1, 1, 0): 20, (0, 0, 0): 100, (0, 1, 0): 10})
     assert right[1, 1, 1] > 0.95 and right[0, 0, 0] < 0.05
