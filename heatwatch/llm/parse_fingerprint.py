@@ -92,7 +92,9 @@ def fingerprint(text: Column) -> Column:
 def likeness(one: Column, other: Column) -> Column:
     """Share (0 to 1) of phrase names that two texts have in common, estimated from their fingerprints.
 
-    Of the smallest NAMES names of both together, it is the share that both have. Two empty
+    Of the smallest NAMES names of both together, it is the share that both have. For texts with more
+    names, the estimate has a standard error of up to about 0.06, whatever their length; a short
+    passage that two very long texts share usually leaves no common name. Two empty
     fingerprints are alike, an empty and a filled one are not; null counts as empty.
     """
 
