@@ -8,10 +8,12 @@ whose reads skip every sub-folder outside the requested departments and years.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ CSV_OPTIONS = {"sep": ";", "header": "true", "inferSchema": "false", "enforceSch
 # Spark's Avro file format, addressed by class so that no short-name registration is needed.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# Larger than any file, so that files are neither split nor packed into one task.
+ONE_FILE_PER_TASK = str(1 << 50)
+
 PARQUET_CODEC = "zstd"
 PARQUET_FILES = 4
 AVRO_FILES = 8
@@ -32,22 +37,41 @@ def read_delivered_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw lines of delivered files: every value as text, bound to its file's own header names.
 
     Files may order their columns differently or have further ones. Those with the same header are
-    read together; a file that lacks a required column fails the read. An empty field reads as null.
-    gzip files are decompressed on read, one task per file. Lines carry the source_file and received_at
-    of their file, or else its name and time of change.
+    read together; a file that lacks a required column, or has no line at all, fails the read. An
+    empty field reads as null. gzip files are decompressed on read, one task per file. Lines carry the
+    source_file and received_at of their file, or else its name and time of change.
     """
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
-    names = [F.col("value").contains(name) for name in ("NUM_POSTE", "AAAAMMJJHH")]
-    headers = lines.where(names[0] & names[1]).groupBy("value").agg(F.collect_set("file").alias("files")).orderBy("value")
     parts = [
-        _with_delivery(require_columns(spark.read.options(**CSV_OPTIONS).csv([unquote(f) for f in header.files])))
-        for header in headers.collect()
+        _with_delivery(require_columns(spark.read.options(**CSV_OPTIONS).csv([unquote(f) for f in header.files]), header.files))
+        for header in delivered_headers(spark, path).collect()
     ]
     if not parts:
-        return _with_delivery(require_columns(spark.read.options(**CSV_OPTIONS).csv(path)))
+        raise ValueError(f"no delivered files in {path}")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def delivered_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The different header lines of delivered files, each with its files; an empty file's is null.
+
+    Every file is opened once, by a task that stops after the first lines.
+    """
+    reader = spark.newSession()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        reader.conf.set(f"spark.sql.files.{setting}", ONE_FILE_PER_TASK)
+
+    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            filled = batch.filter(pc.not_equal(pc.utf8_trim_whitespace(batch["value"]), ""))
+            if filled.num_rows:
+                yield filled.slice(0, 1)
+                return
+
+    file = F.col("_metadata.file_path").alias("file")
+    lines = reader.read.text(path).select("value", file).mapInArrow(first_line, "value string, file string")
+    files = reader.read.format("binaryFile").load(path).select(file)
+    return files.join(lines, "file", "left").groupBy("value").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("value")
+
+
 def _with_delivery(raw: DataFrame) -> DataFrame:
     if "source_file" not in raw.columns:
         escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
@@ -58,11 +82,11 @@ def _with_delivery(raw: DataFrame) -> DataFrame:
     return raw.withColumn("received_at", F.col(received).cast("timestamp_ntz")).drop("changed_at")
 
 
-def require_columns(raw: DataFrame, required: Iterable[str] = REQUIRED_RAW_COLUMNS) -> DataFrame:
+def require_columns(raw: DataFrame, files: Sequence[str] = (), required: Iterable[str] = REQUIRED_RAW_COLUMNS) -> DataFrame:
     """Fail when a required column is absent, rather than reading another column in its place."""
     missing = [c for c in required if c not in raw.columns]
     if missing:
-        raise ValueError(f"delivered files lack required columns: {', '.join(missing)}")
+        raise ValueError(f"delivered files lack required columns: {', '.join(missing)} {' '.join(files[:3])}".rstrip())
     return raw
 
 

@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from heatwatch.operators.schema import REQUIRED_RAW_COLUMNS
 from heatwatch.sources import files
 
 # Made-up delivery lines for the test: other measures sit between the required columns.
@@ -58,13 +59,33 @@ def test_declared_schema_selects_by_name(spark, delivered):
     assert raw.where("NUM_POSTE = '13000001'").first()["T"] == "36.5"
 
 
-def test_missing_required_column_fails(spark):
+@pytest.mark.parametrize("column", REQUIRED_RAW_COLUMNS)
+def test_a_file_without_a_required_column_fails_the_job_beside_good_files(spark, column):
     folder = tempfile.mkdtemp(prefix="csv-")
-    write_gz(folder, "H_c.csv.gz", HEADER.replace(";TN;", ";XN;"), LINES_A[:1])
-    with pytest.raises(ValueError, match="TN"):
+    write_gz(folder, "H_a.csv.gz", HEADER, LINES_A)
+    names = ["OTHER" if name == column else name for name in HEADER.split(";")]
+    write_gz(folder, "H_c.csv.gz", ";".join(names), LINES_B)
+    with pytest.raises(ValueError, match=f"columns: {column} .*H_c"):
         files.ingest_csv(spark, folder + "/*.csv.gz")
 
 
+def test_an_empty_file_fails_the_job(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    write_gz(folder, "H_a.csv.gz", HEADER, LINES_A)
+    gzip.open(os.path.join(folder, "H_b.csv.gz"), "wt").close()
+    with pytest.raises(ValueError, match="H_b"):
+        files.ingest_csv(spark, folder)
+
+
+def test_headers_are_read_once_per_file(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    for i in range(5):
+        write_gz(folder, f"H {i}.csv.gz", HEADER + ";X" * (i % 2), [LINES_A[0] + ";NUM_POSTE AAAAMMJJHH"] * 30_000)
+    found = [(h.value, len(h.files)) for h in files.delivered_headers(spark, [f"{folder}/H {i}.csv.gz" for i in range(5)]).collect()]
+    assert found == [(HEADER, 3), (HEADER + ";X", 2)]
+    assert files.read_delivered_csv(spark, folder).count() == 150_000
+
+
 def test_each_file_is_bound_by_its_own_header(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     write_gz(folder, "H_a.csv.gz", HEADER, LINES_A[:1])
