@@ -147,13 +147,14 @@ def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def near_copy_groups(documents: DataFrame, shingle_words: int = 3, most_bits: int = 2) -> DataFrame:
-    """For every row: doc_id, fingerprint (16 hexadecimal digits), component_id.
+    """For every row: doc_id, fingerprint (16 hexadecimal digits), component_id, component_fingerprint.
 
     Documents whose fingerprints differ in at most most_bits bits are linked; component_id is the
     smallest doc_id that can be reached over links. Links are sought between distinct fingerprints,
     so copies cost nothing. Documents without words share fingerprint zero and are linked like any
-    other. Null doc_ids are ignored in the choice of component_id. An empty table gives an empty
-    result.
+    other. Null doc_ids are ignored in the choice of component_id. component_fingerprint is one of the
+    group's fingerprints (a long) and tells groups apart even where doc_ids repeat. An empty table gives an
+    empty result.
     """
     rows = stored(documents.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
     smallest = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
@@ -161,16 +162,28 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 3, most_bits: in
     joined = smallest.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left")
     members = stored(joined.select("fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component")), "members")
     least = members.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    groups = stored(members.join(least, "component").select("fingerprint", "component_id"), "groups")
-    return rows.join(groups, "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    groups = stored(members.join(least, "component").select("fingerprint", "component_id", "component"), "groups")
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return rows.join(groups, "fingerprint").select("doc_id", digits, "component_id", F.col("component").alias("component_fingerprint"))
 
 
-def without_near_copies(documents: DataFrame, **options) -> DataFrame:
-    """The documents, with all their columns, of which each group of near-copies keeps the smallest doc_id.
+def without_near_copies(documents: DataFrame, shingle_words: int = 3, most_bits: int = 2) -> DataFrame:
+    """The documents, with all their columns: exactly one row of each group of near-copies.
 
-    Rows that share a doc_id stay or go together.
+    The row with the smallest doc_id stays, null ones last; of rows that share it, one is chosen by its
+    contents. Only rows whose doc_id is null or repeated need their fingerprint again to be told apart.
     """
-    groups = near_copy_groups(documents, **options)
-    gone = groups.where(~F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("gone")).distinct()
-    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"))
-    return rows.join(gone, F.col("id").eqNullSafe(F.col("gone")), "left_anti").select("document.*")
+    groups = stored(near_copy_groups(documents, shingle_words, most_bits), "near-copies")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("fingerprint"))
+    first = groups.groupBy("component_fingerprint").agg(F.min(order).alias("first"))
+    staying = first.select(F.col("first.doc_id").alias("stays"), F.col("first.fingerprint").alias("print"))
+    times = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("times"))
+    once = times.where("times = 1").join(staying, F.col("doc_id") == F.col("stays")).select("stays")
+    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), "text")
+    plain = rows.join(once, F.col("id") == F.col("stays"), "left_semi")
+
+    repeated = rows.join(times.where("times > 1"), F.col("id") == F.col("doc_id"), "left_semi").unionByName(rows.where("id is null"))
+    prints = F.lpad(F.lower(F.hex(simhash(F.col("text"), shingle_words))), 16, "0")
+    told = repeated.select("document", "id", prints.alias("own")).join(staying, F.col("id").eqNullSafe(F.col("stays")) & (F.col("own") == F.col("print")))
+    one = told.groupBy("id", "own").agg(F.max_by("document", F.xxhash64("document")).alias("document"))
+    return plain.select("document.*").unionByName(one.select("document.*"))

@@ -53,60 +53,77 @@ def targets(sizes: dict[str | None, int], weights: dict[str | None, float], most
 
 
 def fill_knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many items of each size to take so that their sum is the largest possible up to budget.
+    """How many items of each size to take so that their sum comes as near to budget as can be, from below.
 
-    from_item[s] is the last item on the way to the sum s; each item extends the sums that were
-    reached without it by one copy after another.
+    Reached sums are kept exactly, in slots: one for each of the KNAPSACK_WORDS sums up to budget, and
+    equally wide ones, each with the first sum that falls in it, for what lies below. So the result is
+    the best possible for budgets up to KNAPSACK_WORDS. Copies of a size are added in powers of two.
     """
-    from_item = np.full(budget + 1, -1)
-    from_item[0] = len(sizes)
+    fine = max(budget - KNAPSACK_WORDS, 0)
+    width = fine // KNAPSACK_WORDS + 1
+    coarse = -(-fine // width)
+    sums = np.full(coarse + budget - fine + 1, -1)
+    last_size, copies, before = (np.zeros(len(sums), np.int64) for _ in range(3))
+    sums[0] = 0
     for i in np.flatnonzero((sizes > 0) & (sizes <= budget) & (counts > 0)):
-        front = from_item >= 0
-        for _ in range(min(counts[i], budget // sizes[i])):
-            reached = np.zeros_like(front)
-            reached[sizes[i] :] = front[: -sizes[i]]
-            front = reached & (from_item < 0)
-            if not front.any():
-                break
-            from_item[front] = i
-        if from_item[budget] >= 0:
-            break
-    taken, at = np.zeros(len(sizes), np.int64), int(np.flatnonzero(from_item >= 0).max())
-    while at:
-        taken[from_item[at]] += 1
-        at -= sizes[from_item[at]]
+        left, some = min(int(counts[i]), budget // int(sizes[i])), 1
+        while left and sums[-1] < 0:
+            some = min(some, left)
+            start = np.flatnonzero(sums >= 0)
+            end = sums[start] + some * int(sizes[i])
+            start, end = start[end <= budget], end[end <= budget]
+            slot = np.where(end < fine, end // width, coarse + end - fine)
+            slot, first = np.unique(slot, return_index=True)
+            new = sums[slot] < 0
+            slot, first = slot[new], first[new]
+            sums[slot], last_size[slot], copies[slot], before[slot] = end[first], i, some, start[first]
+            left, some = left - some, 2 * some
+    taken, at = np.zeros(len(sizes), np.int64), int(np.argmax(sums))
+    while sums[at]:
+        taken[last_size[at]] += copies[at]
+        at = before[at]
     return taken
 
 
+def shortest_documents(sizes: np.ndarray, counts: np.ndarray, most_words: int) -> np.ndarray:
+    """How many of each size belong to the shortest documents, up to most_words in all."""
+    out = np.zeros_like(counts)
+    for i in np.argsort(sizes, kind="stable"):
+        if sizes[i] > most_words:
+            break
+        out[i] = min(int(counts[i]), most_words // max(int(sizes[i]), 1))
+        most_words -= int(out[i] * sizes[i])
+    return out
+
+
 def documents_by_size(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each size to take for about budget words in all.
 
-    Sizes too long for the knapsack come first, longest first. Each gets what it and longer ones lack
-    of their share, and at least so many that the shorter documents can fill the rest. If more than
-    KNAPSACK_WORDS are left in the end, no document that isn't taken fits.
+    Every size first gets its share, rounded, and a knapsack search over the documents that are left fills
+    the rest; a second, exact search may exchange the shortest ones. If that can't meet the budget, as with a
+    few very long documents, the search gets more of them to choose from.
     """
-    total = shorter = int(sizes @ counts)
+    total = int(sizes @ counts)
     if budget >= total:
         return counts
-    taken, left = np.zeros(len(sizes), np.int64), budget
-    for i in np.argsort(-sizes, kind="stable"):
-        size, count = int(sizes[i]), int(counts[i])
-        if size <= KNAPSACK_WORDS:
-            break
-        shorter -= size * count
-        share, least = round((left - shorter * budget / total) / size), -((shorter - left) // size)
-        taken[i] = min(max(share, least, 0), left // size, count)
-        left -= size * int(taken[i])
-    exact = np.where(sizes > KNAPSACK_WORDS, taken, counts * min(left / max(shorter, 1), 1))
-    taken = np.floor(exact).astype(np.int64)
-    left = budget - int(sizes @ taken)
-    for i in np.argsort(taken - exact, kind="stable"):
+    exact = counts * (budget / total)
+    shares = np.floor(exact).astype(np.int64)
+    left = budget - int(sizes @ shares)
+    for i in np.argsort(shares - exact, kind="stable"):
         if left <= KNAPSACK_WORDS:
             break
-        if sizes[i] <= left and taken[i] < counts[i]:
-            taken[i] += 1
+        if sizes[i] <= left and shares[i] < counts[i]:
+            shares[i] += 1
             left -= int(sizes[i])
-    return taken + fill_knapsack(sizes, counts - taken, min(max(left, 0), KNAPSACK_WORDS))
+    best = np.zeros(len(sizes), np.int64)
+    for held in (shares, shares // 2, 0 * shares):
+        taken = held + fill_knapsack(sizes, counts - held, budget - int(sizes @ held))
+        held = taken - shortest_documents(sizes, taken, KNAPSACK_WORDS - budget + int(sizes @ taken))
+        taken = held + fill_knapsack(sizes, counts - held, budget - int(sizes @ held))
+        best = max(best, taken, key=lambda t: int(sizes @ t))
+        if int(sizes @ best) == budget:
+            break
+    return best
 
 
 def mix(

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
 import numpy as np
 import xxhash
 
+from conftest import prose
 from heatwatch.llm import exact_dedup, simhash_dedup, substring_dedup
 
 
@@ -67,12 +69,24 @@ def test_near_copy_groups(documents, rows):
                 if (prints[a] ^ prints[b]).bit_count() <= 2 and group[b] < group[a]:
                     group[a], changed = group[b], True
     found = simhash_dedup.near_copy_groups(documents).collect()
-    assert sorted(map(tuple, found)) == sorted((d, f"{prints[d]:016x}", group[d]) for d in prints)
+    assert sorted(tuple(r)[:3] for r in found) == sorted((d, f"{prints[d]:016x}", group[d]) for d in prints)
     kept = simhash_dedup.without_near_copies(documents)
     assert kept.columns == documents.columns
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_every_group_of_near_copies_keeps_one_row_even_if_doc_ids_repeat(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, 60) for _ in range(6)]
+    # Document 5 has a copy of document 1's text and one of its own; null ids and whole rows repeat.
+    rows = [(1, texts[0]), (5, texts[0]), (5, texts[1]), (7, texts[2]), (7, texts[2]), (None, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[4]), (9, texts[5]), (8, texts[5])]
+    documents = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, fingerprint string")
+    kept = simhash_dedup.without_near_copies(documents)
+    expected = [(1, texts[0]), (5, texts[1]), (7, texts[2]), (None, texts[3]), (None, texts[4]), (8, texts[5])]
+    assert kept.columns == documents.columns
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, expected))
+
+
 def test_index_finds_all_close_codes():
     rng = np.random.default_rng(0)
     codes = np.unique(rng.integers(0, 1 << 10, 300).astype(np.uint64))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from heatwatch.llm import byte_bpe, language_id, parse_fingerprint, quality_classifier, queries, source_mixing
+from heatwatch.llm import byte_bpe, language_id, parse_fingerprint, quality_classifier, queries, simhash_dedup, source_mixing
 
 
 def test_language_and_quality_of_held_out_documents(spark, sf001):
@@ -133,11 +134,34 @@ def test_very_long_documents_leave_no_gap():
         assert budget - 10 <= taken @ np.array(sizes) <= budget
 
 
-def test_pipeline_keeps_columns_and_its_order(spark, sf001):
-    documents = spark.read.parquet(f"{sf001}/documents.parquet").limit(120)
-    columns = documents.columns
+def test_a_few_long_documents_come_as_near_as_any_choice_of_them():
+    rng = random.Random(8)
+    cases = [([70_000, 100_000], [2, 1], 140_000)]
+    for _ in range(60):
+        sizes = sorted(rng.sample(range(20_000, 400_000), 4))
+        counts = [rng.randrange(1, 4) for _ in sizes]
+        cases.append((sizes, counts, rng.randrange(sum(s * c for s, c in zip(sizes, counts)))))
+    for sizes, counts, budget in cases:
+        sizes, counts = np.array(sizes), np.array(counts)
+        taken = source_mixing.documents_by_size(sizes, counts, budget)
+        best = max(s for c in itertools.product(*(range(n + 1) for n in counts)) if (s := sum(sizes * c)) <= budget)
+        assert (taken <= counts).all() and best - 50 <= taken @ sizes <= best
+
+
+def test_pipeline_keeps_columns_and_one_row_of_each_text(spark, sf001):
+    stored = spark.read.parquet(f"{sf001}/documents.parquet").limit(120)
+    columns = stored.columns
+    odd = stored.limit(20).withColumns({"doc_id": F.lit(None).cast("long"), "text": F.concat("text", F.lit(" added"))})
+    documents = stored.unionByName(stored.limit(30)).unionByName(odd).unionByName(odd).unionByName(stored.limit(3).withColumn("text", F.lit(None).cast("string")))
+    kept = [documents]
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        documents = stage(spark, documents, sf001)
-        assert documents.columns == columns
-    tokens = corpus_pipeline.STAGES[-1][1](spark, documents, sf001)
-    assert tokens.count() == documents.count() > 0
+        kept.append(stage(spark, kept[-1], sf001).cache())
+        assert kept[-1].columns == columns
+    texts = [[(r.text or "").lower() for r in k.collect()] for k in kept]
+    assert set(texts[1]) <= set(texts[0]) and len(texts[1]) > 100
+    assert len(texts[2]) == len(set(texts[1])) and set(texts[2]) == set(texts[1])
+    groups = simhash_dedup.near_copy_groups(kept[2]).select("component_fingerprint").distinct().count()
+    assert len(texts[3]) == groups and set(texts[3]) <= set(texts[2])
+    assert set(texts[4]) <= set(texts[3]) and max(Counter(texts[4]).values()) <= 3
+    tokens = corpus_pipeline.STAGES[-1][1](spark, kept[-1], sf001)
+    assert tokens.count() == kept[-1].count() > 0
