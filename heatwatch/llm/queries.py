@@ -14,6 +14,7 @@ from heatwatch.llm import (
     exact_dedup,
     html_extraction,
     language_id,
+    license_scan,
     personal_data,
     quality_classifier,
     simhash_dedup,
@@ -100,3 +101,27 @@ def token_digests(documents: DataFrame, tokenizer: byte_bpe.Tokenizer) -> DataFr
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of all stored documents."""
     return token_digests(load_table(spark, data_dir, "documents"), byte_bpe.Tokenizer(spark))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document: the certain phrases' places, and all labels.
+
+    score is the largest share of a notice found in the text, 0 without any.
+    """
+    documents = load_table(spark, data_dir, "documents")
+    found = documents.select("doc_id", license_scan.licenses(F.col("text"), license_scan.fit(documents)).alias("x")).select("doc_id", "x.*")
+    found = found.withColumn("base", F.filter("places", lambda p: p["whole"]))
+
+    def labels(places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(places)["label"])), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min(F.col("base")["start"]).alias("first_word"),
+        F.array_max(F.col("base")["start"]).alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("places").alias("labels"),
+        F.coalesce(F.array_max(F.col("places")["share"]), F.lit(0.0)).alias("score"),
+    )
