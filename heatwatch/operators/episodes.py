@@ -109,6 +109,22 @@ def with_heatwave_flag(extremes: DataFrame, thresholds: DataFrame) -> DataFrame:
     return joined.withColumn("heatwave", F.coalesce(F.exists("_limits", reached), F.lit(False))).drop("_t_dept", "_limits")
 
 
+def with_valid_threshold(days: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Rows of days whose department has a threshold row valid on their date, with it as the struct limit.
+
+    Of several valid rows the one with the latest valid_from counts.
+    """
+    limits = thresholds.groupBy(F.col("departement").alias("_t_dept")).agg(
+        F.collect_list(F.struct("valid_from", "valid_to", "day_min_c", "night_min_c")).alias("_limits")
+    )
+
+    def valid(t: F.Column) -> F.Column:
+        return (F.col("date") >= t["valid_from"]) & (t["valid_to"].isNull() | (F.col("date") <= t["valid_to"]))
+
+    joined = days.join(F.broadcast(limits), F.col("departement") == F.col("_t_dept"))
+    return joined.withColumn("limit", F.array_max(F.filter("_limits", valid))).where("limit is not null").drop("_t_dept", "_limits")
+
+
 def seasonal_heatwave_days(extremes: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Station-days that reach their department's thresholds for the month, with their temperatures.
 

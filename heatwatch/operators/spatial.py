@@ -22,7 +22,7 @@ from heatwatch.operators.graph import connected_components
 from heatwatch.sources.workspace import stored
 
 NEIGHBOURS_K = 3
-NEIGHBOUR_CELL_KM = 50.0
+LEAST_CELL_KM = 1.0
 # Factor by which the cells of the neighbour search widen from one pass to the next.
 GROWTH = 4
 CLUSTER_LINK_KM = 50.0
@@ -66,14 +66,22 @@ def _cube_clearance_km(radius: int, cell_km: float) -> F.Column:
     return _chord_to_distance(F.least(*faces))
 
 
-def station_neighbours(
-    stations: DataFrame, k: int = NEIGHBOURS_K, cell_km: float = NEIGHBOUR_CELL_KM
-) -> DataFrame:
+def _spacing_km(places: DataFrame, k: int) -> float:
+    """Side of a square that holds about k stations, if they fill the area between the outermost ones evenly."""
+    n, south, north, west, east = places.agg(F.count("*"), F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
+    if not n:
+        return LEAST_CELL_KM
+    degree = math.radians(1) * EARTH_RADIUS_KM
+    width = (east - west) * math.cos(math.radians((south + north) / 2))
+    return max(LEAST_CELL_KM, degree * math.sqrt((north - south) * width * k / n))
+
+
+def station_neighbours(stations: DataFrame, k: int = NEIGHBOURS_K, cell_km: float | None = None) -> DataFrame:
     """The k nearest other stations of each station with coordinates; ties by smaller neighbour_id.
 
     Each pass probes the 27 cells around a station on a grid whose cells grow GROWTH-fold in size
-    from cell_km. After a pass a station is settled when it has k candidates and the k-th lies
-    strictly closer than anything outside the probed cube; only unsettled stations take part in
+    from cell_km, by default about as wide as k stations need. After a pass a station is settled when
+    it has k candidates and the k-th lies strictly closer than anything outside the probed cube; only unsettled stations take part in
     the next, coarser pass. Once a cell is as wide as the sphere every station is a candidate, so
     the loop always ends with the exact answer, after at most log4(2R / cell_km) + 1 passes. The
     probe stays at 27 cells per station whatever the pass, so isolated stations never multiply
@@ -82,7 +90,7 @@ def station_neighbours(
     base = stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("station_id", "lat", "lon")
     pending = base
     settled: list[DataFrame] = []
-    size = cell_km
+    size = cell_km or _spacing_km(base, k)
     while True:
         last = size >= 2 * EARTH_RADIUS_KM
         pts = with_cells(pending, size)
@@ -205,15 +213,18 @@ def heat_map_grid(clean: DataFrame, step: float = GRID_STEP, reach_km: float = G
 
     A grid point's tx_c is the mean over the stations of the date within reach_km, weighted by the
     inverse square of their distance; stations on the point itself count alone. A station has one
-    value a date, its largest tx_c, and one place, the smallest LAT and LON it was reported at.
+    value a date, its largest tx_c, and one place, the smallest LAT and LON it was reported at. Distances are
+    worked out once for each place.
     """
     lat, lon = parse_decimal("LAT"), parse_decimal("LON")
     placed = clean.select("station_id", F.to_date("timestamp").alias("date"), "tx_c", F.struct(lat.alias("lat"), lon.alias("lon")).alias("place"))
     placed = placed.where(F.col("date").isNotNull() & is_number("tx_c") & F.col("place.lat").between(-90, 90) & F.col("place.lon").between(-180, 180))
-    days = placed.groupBy("station_id", "date").agg(F.max("tx_c").alias("value"), F.min("place").alias("place"))
-    near = days.select("date", "value", "place", F.explode(_grid_points(F.col("place.lat"), F.col("place.lon"), reach_km, step)).alias("point"))
+    days = stored(placed.groupBy("station_id", "date").agg(F.max("tx_c").alias("value"), F.min("place").alias("place")), "placed-days")
+    places = days.select("place").distinct()
+    points = places.select("place", F.explode(_grid_points(F.col("place.lat"), F.col("place.lon"), reach_km, step)).alias("point"))
     km = great_circle_km(F.col("place.lat"), F.col("place.lon"), F.col("point.lat"), F.col("point.lon"))
-    near = near.select("date", "value", "point.lat", "point.lon", km.alias("km")).where(F.col("km") <= reach_km)
+    points = points.select("place", "point.lat", "point.lon", km.alias("km")).where(F.col("km") <= reach_km)
+    near = days.join(points, "place").select("date", "value", "lat", "lon", "km")
     on_it = F.col("km") < ON_POINT_KM
     weight = F.when(~on_it, 1 / (F.col("km") * F.col("km")))
     return near.groupBy("date", "lat", "lon").agg(

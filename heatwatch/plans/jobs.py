@@ -13,10 +13,13 @@ from heatwatch.operators import (
     climate,
     daily,
     episodes,
+    long_records,
     models,
     quality,
     revisions,
+    scales,
     spatial,
+    spread,
     stations,
     summaries,
 )
@@ -430,3 +433,46 @@ def excess_heat_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_quality_gate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Quality figures per delivered file; only files that pass are published."""
     return quality.publish_accepted_files(tables.load_raw(spark, data_dir), folder or workspace.scratch_folder(spark, "gate"))
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.load_table(spark, data_dir, "daily_history")
+
+
+def heatwave_return_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each station can expect a heatwave as long or as intense as each one it has seen."""
+    days = long_records.history_day_values(_history(spark, data_dir))
+    return long_records.heatwave_return_periods(days, tables.load_thresholds(spark, data_dir))
+
+
+def station_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years in which a station's readings shifted against its neighbours."""
+    lines = _history(spark, data_dir)
+    return long_records.station_breaks(long_records.history_day_values(lines), long_records.station_partners(lines))
+
+
+def long_outage_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily maxima during long outages, estimated from neighbouring stations."""
+    lines = _history(spark, data_dir)
+    return long_records.long_outage_estimates(long_records.history_day_values(lines), long_records.station_partners(lines))
+
+
+def _network_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.normalize_readings(tables.load_table(spark, data_dir, "network_hourly"))
+
+
+def hot_spell_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which order, and how many days apart, hot spells reach neighbouring departments."""
+    spells = spread.local_hot_spells(daily.station_day_values(_network_readings(spark, data_dir)), tables.load_thresholds(spark, data_dir))
+    return spread.hot_spell_propagation(spells, tables.load_table(spark, data_dir, "department_neighbours"))
+
+
+def heat_area_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected hot areas of the heat map, followed from day to day through splits and merges."""
+    return spread.heat_area_tracks(spatial.heat_map_grid(_network_readings(spark, data_dir)))
+
+
+def multi_scale_heat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat figures for every place and period, from one station's season to the whole network over all years."""
+    days = daily.station_day_values(_clean(spark, data_dir))
+    return scales.multi_scale_heat_summary(days, tables.load_departments(spark, data_dir))
