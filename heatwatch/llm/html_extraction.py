@@ -2,17 +2,20 @@
 
 Pages of one site share a template. Every container of a page is scored by how much running text it
 holds; its path of tags and classes, with numbers made alike, gets the score as votes. The path with
-most votes on a host says where that site keeps its articles, and the pages are read again there.
+most votes on a host says where that site keeps its articles, and the pages are read again there. A page that
+keeps most of its text elsewhere has another template and is read at its own best path.
 """
 
 from __future__ import annotations
 
 import html
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
 import regex
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +64,12 @@ MARKUP = regex.compile(
 NAMES = regex.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", regex.I)
 WORD = regex.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 NUMBER = regex.compile(r"\d+")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# An inner container takes the place of the outer one if it has this share of its text.
+NEARLY_ALL = 0.9
+# Below this share of the page's own best part, the host's path isn't where the page has its article.
+ENOUGH = 0.5
+LONGEST_PATH = 400
 
 
 @dataclass
@@ -69,9 +78,16 @@ class Element:
     path: str
     dropped: bool
     parts: list = field(default_factory=list)
+    in_link: bool = False
+    in_article: bool = False
     letters: int = 0
     linked: int = 0
 
+    @property
+    def running(self) -> int:
+        """Letters outside links."""
+        return self.letters - self.linked
+
 
 def _is_furniture(name: str, whole: bool) -> bool:
     """Whether a class or id begins or ends with a furniture word; layouts that merely have one don't count."""
@@ -81,34 +97,40 @@ def _is_furniture(name: str, whole: bool) -> bool:
     return words[0] in FURNITURE or words[-1] in FURNITURE
 
 
-def _opened(tag: str, attributes: str, parent: Element, in_article: bool) -> Element:
+def _opened(tag: str, attributes: str, parent: Element) -> Element:
     names = [n for found in NAMES.findall(attributes) for value in found for n in value.split()] if "=" in attributes else []
     furniture = tag not in ("html", "body", "main") and any(_is_furniture(n, tag == "article") for n in names)
     path = parent.path
     if tag in CONTAINERS:
+        if len(path) > LONGEST_PATH:
+            path = xxhash.xxh64_hexdigest(path)
         path += "/" + ".".join([tag, *sorted({NUMBER.sub("0", n) for n in names})])
-    return Element(tag, path, parent.dropped or tag in DROPPED or furniture or (tag == "header" and not in_article))
+    dropped = parent.dropped or tag in DROPPED or furniture or (tag == "header" and not parent.in_article)
+    return Element(tag, path, dropped, in_link=parent.in_link or tag == "a", in_article=parent.in_article or tag in ("article", "main"))
 
 
 def parse(page: str | None) -> list[Element]:
     """All containers of a page in order, the page itself first, each with its text and element parts.
 
     Elements that nobody closes end with their parent; an end tag without a beginning means nothing.
+    Deeply nested pages take no more time or memory than others: long paths are cut short by a hash.
     """
     root = Element("", "", False)
     open_, containers, at, page = [root], [root], 0, page or ""
+    tags: Counter[str] = Counter()
 
     def add(text: str):
         here = open_[-1]
         if text and not here.dropped:
             here.parts.append(html.unescape(text))
             here.letters += len(text) - text.count(" ")
-            if any(e.tag == "a" for e in open_):
+            if here.in_link:
                 here.linked += len(text)
 
     def close(depth: int):
         while len(open_) > depth:
             done = open_.pop()
+            tags[done.tag] -= 1
             open_[-1].letters += done.letters
             open_[-1].linked += done.linked
 
@@ -119,9 +141,8 @@ def parse(page: str | None) -> list[Element]:
         if not tag:
             continue
         if found[2]:
-            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), None)
-            if depth:
-                close(depth)
+            if tags[tag]:
+                close(next(i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag))
             if tag not in INLINE:
                 open_[-1].parts.append(None)
             continue
@@ -135,12 +156,13 @@ def parse(page: str | None) -> list[Element]:
             open_[-1].parts.append(None)
         if tag in VOID:
             continue
-        element = _opened(tag, found[4], open_[-1], any(e.tag in ("article", "main") for e in open_))
+        element = _opened(tag, found[4], open_[-1])
         open_[-1].parts.append(element)
         if tag in CONTAINERS and not element.dropped:
             containers.append(element)
         if not found[4].rstrip(">").endswith("/") or tag in CONTAINERS:
             open_.append(element)
+            tags[tag] += 1
     add(page[at:])
     close(1)
     return containers
@@ -164,16 +186,43 @@ def scores(containers: list[Element]) -> dict[str, float]:
     """Votes of one page: the letters outside links that the containers at each path hold.
 
     What lies in an inner container counts for that one, unless the page itself names the outer one
-    as its article or main part: that counts double, with all it holds.
+    as its article or main part: that counts double, with all it holds. A page that names none votes for
+    one container with all it holds.
     """
+    if not any(c.letters and c.tag in ("article", "main") for c in containers):
+        whole = narrowest(containers[0])
+        return {whole.path: float(whole.running)} if whole.running > 0 else {}
     out: dict[str, float] = {}
     for c in containers:
-        own = c.letters - c.linked
-        own = 2 * own if c.tag in ("article", "main") else own - sum(e.letters - e.linked for e in _inner(c))
+        own = 2 * c.running if c.tag in ("article", "main") else c.running - sum(e.running for e in _inner(c))
         out[c.path] = out.get(c.path, 0.0) + max(own, 0)
     return {path: score for path, score in out.items() if score > 0}
 
 
+def narrowest(page: Element) -> Element:
+    """The innermost container with nearly all running text and no heading left outside.
+
+    Chapters beside each other, or beside a title and an introduction, thus stay together in their parent.
+    """
+    while inner := _inner(page):
+        most = max(inner, key=lambda e: e.running)
+        if most.running < NEARLY_ALL * page.running or _has_heading(page, most):
+            break
+        page = most
+    return page
+
+
+def _has_heading(element: Element, but: Element) -> bool:
+    """Whether an element has a heading with text outside one of its containers."""
+    todo = [element]
+    while todo:
+        e = todo.pop()
+        if e.tag in HEADINGS and e.letters:
+            return True
+        todo.extend(p for p in e.parts if isinstance(p, Element) and p is not but and not p.dropped)
+    return False
+
+
 def _inner(element: Element) -> list[Element]:
     """The nearest containers below an element."""
     out, todo = [], [p for p in element.parts if isinstance(p, Element)]
@@ -187,13 +236,13 @@ def _inner(element: Element) -> list[Element]:
 
 
 def extract(page: str | None, path: str | None) -> str:
-    """The text at a path, all its places in page order; where a page lacks it, at the page's own best."""
+    """The text at a path, all its places in page order; where it has little of the page, at the page's own best."""
     containers = parse(page)
     chosen = [c for c in containers if c.path == path]
-    if not any(c.letters for c in chosen):
-        own = scores(containers)
-        best = max(own, key=own.get, default=None)
-        chosen = [c for c in containers if c.path == best]
+    own = scores(containers)
+    best = [c for c in containers if c.path == max(own, key=own.get, default=None)]
+    if sum(c.letters for c in chosen) <= ENOUGH * sum(c.running for c in best):
+        chosen = best
     return " ".join(t for c in chosen if (t := text_of(c)))
 
 

@@ -25,6 +25,39 @@ def test_main_text(spark):
     assert html_extraction.main_text(df.limit(0)).count() == 0
 
 
+# Made-up chapters: a page without an article element, whose parts may have ids of their own.
+CHAPTERS = """<body><header>Site</header><div class="menu">Menu</div><div class="post"><h1>Title</h1><p>Intro.</p>
+<section class="chapter"%s><h2>One</h2><p>%s</p></section><section class="chapter"%s><h2>Two</h2><p>%s</p></section></div><footer>End</footer>"""
+
+
+def plain_text(page, wanted):
+    """The text between the words that mark a made-up page's article, without markup."""
+    return " ".join(re.sub("<[^>]*>", " ", page[page.index(wanted[0]) : page.index(wanted[1])]).split())
+
+
+def test_chapters_stay_with_their_title_and_introduction():
+    short, long = "Few words.", "Many words about tides and winds. " * 20
+    for ids in (("", ""), (' id="one"', ' id="two"')):
+        for texts in ((long, long), (short, long), (long, short)):
+            page = CHAPTERS % (ids[0], texts[0], ids[1], texts[1])
+            path = max(found := html_extraction.scores(html_extraction.parse(page)), key=found.get)
+            assert html_extraction.extract(page, path) == html_extraction.extract(page, None) == plain_text(page, ("Title", "</div><footer>"))
+
+
+def test_a_page_with_another_template_returns_its_article(spark):
+    own = "<body><div class='post'><p>Teaser of another page.</p></div><div class='story'><h1>Story</h1><p>" + "Long story. " * 30 + "</p></div>"
+    usual = "<body><div class='post'><h1>Post</h1><p>" + "Usual text. " * 30 + "</p></div>"
+    pages = [(i, "http://s.example/", usual) for i in range(5)] + [(9, "http://s.example/", own)]
+    found = {r.page_id: r.text for r in html_extraction.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found[0] == "Post " + ("Usual text. " * 30).strip() and "Story " + ("Long story. " * 30).strip() in found[9]
+
+
+def test_deep_nesting_takes_linear_memory():
+    containers = html_extraction.parse("<div class='a'>" * 20_000 + "text" + "</div></span>" * 20_000)
+    assert len(containers) == 20_001 and sum(len(c.path) for c in containers) < 20_001 * 450
+    assert html_extraction.extract("<div>" * 20_000 + "text", None) == "text"
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
