@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from heatwatch.llm import html_extraction, personal_data
 
@@ -125,4 +126,23 @@ def test_votes_that_agree_are_right():
     assert right[1, 1, 1] > 0.95 and right[0, 0, 0] < 0.05
     weights = personal_data.span_classifier({(1, 1, 1): 80, (0, 0, 0): 100})
     assert sum(weights) > 0 > weights[-1]
-    assert personal_data.span_classifier({}) == [0.0] * 4
+    assert not any(personal_data.span_classifier({}))
+
+
+def test_the_classifier_decides_on_more_than_votes():
+    """Spans with the same votes: those that look like the certain ones are taken, the others aren't."""
+    features = len(personal_data.FEATURES)
+    like, unlike = (1,) * features, (0,) * features
+    weights = personal_data.span_classifier({(1, 1, 1, *like): 90, (0, 0, 0, *unlike): 90, (1, 0, 0, *like): 3, (1, 0, 0, *unlike): 3})
+    taken, left = (sum(w * x for w, x in zip(weights, (1, 0, 0, *f, 1))) for f in (like, unlike))
+    assert taken > 0 > left
+
+
+def test_a_text_of_very_many_numbers(spark):
+    text = "; ".join(f"10.0.{i % 250}.7, a{i}@b.com +1 415 555 {i % 9000 + 1000} or (415) 555-{i % 9000 + 1000}" for i in range(5_000))
+    df = spark.createDataFrame([(1, text), (2, ", ".join(str(i) for i in range(20_000)))], "doc_id long, text string")
+    start = time.monotonic()
+    found = {r.doc_id: r for r in personal_data.personal_spans(df).collect()}
+    assert time.monotonic() - start < 60
+    assert len(found[1].base) == 15_000 and found[2].base == []
+    assert all(text[s.start : s.end].endswith("@b.com") == (s.kind == "email") for s in found[1].base[::997])
