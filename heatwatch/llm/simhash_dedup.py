@@ -177,13 +177,15 @@ def without_near_copies(documents: DataFrame, shingle_words: int = 3, most_bits:
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("fingerprint"))
     first = groups.groupBy("component_fingerprint").agg(F.min(order).alias("first"))
     staying = first.select(F.col("first.doc_id").alias("stays"), F.col("first.fingerprint").alias("print"))
-    times = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("times"))
-    once = times.where("times = 1").join(staying, F.col("doc_id") == F.col("stays")).select("stays")
+    times = groups.groupBy("doc_id").agg(F.count("*").alias("times"))
+    once = times.where("times = 1 and doc_id is not null").join(staying, F.col("doc_id") == F.col("stays")).select("stays")
     rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), "text")
-    plain = rows.join(once, F.col("id") == F.col("stays"), "left_semi")
+    plain = rows.join(once, F.col("id") == F.col("stays"), "left_semi").select("document.*")
+    if times.where("times > 1 or doc_id is null").isEmpty():
+        return plain
 
-    repeated = rows.join(times.where("times > 1"), F.col("id") == F.col("doc_id"), "left_semi").unionByName(rows.where("id is null"))
+    repeated = rows.join(times.where("times > 1 and doc_id is not null"), F.col("id") == F.col("doc_id"), "left_semi").unionByName(rows.where("id is null"))
     prints = F.lpad(F.lower(F.hex(simhash(F.col("text"), shingle_words))), 16, "0")
     told = repeated.select("document", "id", prints.alias("own")).join(staying, F.col("id").eqNullSafe(F.col("stays")) & (F.col("own") == F.col("print")))
     one = told.groupBy("id", "own").agg(F.max_by("document", F.xxhash64("document")).alias("document"))
-    return plain.select("document.*").unionByName(one.select("document.*"))
+    return plain.unionByName(one.select("document.*"))
