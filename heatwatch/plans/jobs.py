@@ -13,6 +13,7 @@ from heatwatch.operators import (
     climate,
     daily,
     episodes,
+    fire,
     long_records,
     models,
     quality,
@@ -476,3 +477,8 @@ def multi_scale_heat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat figures for every place and period, from one station's season to the whole network over all years."""
     days = daily.station_day_values(_clean(spark, data_dir))
     return scales.multi_scale_heat_summary(days, tables.load_departments(spark, data_dir))
+
+
+def fire_weather_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily forest-fire danger per station, with dryness carried over from day to day."""
+    return fire.fire_weather_index(fire.noon_weather(tables.load_raw(spark, data_dir)))
