@@ -19,6 +19,7 @@ from heatwatch.operators import (
     quality,
     revisions,
     scales,
+    similar,
     spatial,
     spread,
     stations,
@@ -482,3 +483,8 @@ def multi_scale_heat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def fire_weather_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily forest-fire danger per station, with dryness carried over from day to day."""
     return fire.fire_weather_index(fire.noon_weather(tables.load_raw(spark, data_dir)))
+
+
+def similar_summers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most similar summers of other years for each summer at a station."""
+    return similar.similar_summers(similar.summers(long_records.history_day_values(_history(spark, data_dir))))
