@@ -25,8 +25,13 @@ def night_differences(readings: DataFrame, partners: DataFrame, tolerance_minute
     hours = readings.where(is_number("t_c")).select("station_id", "timestamp", "t_c")
     pairs = partners.select(*PAIR).where("town_id <> country_id").distinct()
     reading = F.struct("timestamp", "t_c")
-    in_town = hours.withColumnRenamed("station_id", "town_id").join(pairs, "town_id").select(*PAIR, "timestamp", F.col("t_c").alias("town_c"), F.lit(None).cast("struct<timestamp: timestamp_ntz, t_c: double>").alias("country"))
-    outside = hours.withColumnRenamed("station_id", "country_id").join(pairs, "country_id").select(*PAIR, "timestamp", F.lit(None).cast("double").alias("town_c"), reading.alias("country"))
+    margin = -(-tolerance_minutes // 60)
+
+    def at_night(hours_more: int) -> F.Column:
+        return (F.hour("timestamp") >= NIGHT_BEGINS - hours_more) | (F.hour("timestamp") <= NIGHT_ENDS + hours_more)
+
+    in_town = hours.where(at_night(0)).withColumnRenamed("station_id", "town_id").join(pairs, "town_id").select(*PAIR, "timestamp", F.col("t_c").alias("town_c"), F.lit(None).cast("struct<timestamp: timestamp_ntz, t_c: double>").alias("country"))
+    outside = hours.where(at_night(margin)).withColumnRenamed("station_id", "country_id").join(pairs, "country_id").select(*PAIR, "timestamp", F.lit(None).cast("double").alias("town_c"), reading.alias("country"))
     both = in_town.unionByName(outside).withColumn("night", F.to_date(F.col("timestamp") - F.expr("INTERVAL 12 HOURS")))
     night = Window.partitionBy(*PAIR, "night").orderBy("timestamp")
     before = F.last("country", ignorenulls=True).over(night.rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -37,8 +42,7 @@ def night_differences(readings: DataFrame, partners: DataFrame, tolerance_minute
         return F.abs(F.timestamp_diff("SECOND", F.col(f"{side}.timestamp"), F.col("timestamp")))
 
     nearest = F.when(F.col("after").isNull() | (away("before") <= away("after")), F.col("before")).otherwise(F.col("after"))
-    at_night = (F.hour("timestamp") >= NIGHT_BEGINS) | (F.hour("timestamp") <= NIGHT_ENDS)
-    found = met.where(at_night).withColumn("nearest", nearest)
+    found = met.withColumn("nearest", nearest)
     near = F.abs(F.timestamp_diff("SECOND", F.col("nearest.timestamp"), F.col("timestamp"))) <= tolerance_minutes * 60
     return found.where(near).select(*PAIR, "night", "timestamp", "town_c", F.col("nearest.t_c").alias("country_c"))
 
