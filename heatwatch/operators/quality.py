@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from heatwatch.functions.parsing import DECIMAL_PATTERN, is_blank, is_number, parse_reading_time
 from heatwatch.operators.cleaning import CLEAN_READINGS_DELIVERED_SQL, CLEAN_READINGS_SQL, LATEST_DELIVERY_READINGS_SQL, normalize_readings
+from heatwatch.operators.repeats import counted_lines, split_repeated
 from heatwatch.operators.schema import CODED_MEASURES
 from heatwatch.sources.upserts import exists
 
@@ -75,7 +76,7 @@ def delivery_figures(raw: DataFrame, max_missing_pct: float = 10.0, max_repeated
 
     Lines are counted by content, then by hour, station and file, so no file meets in one task before it is small.
     """
-    copies = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    copies = counted_lines(raw)
     missing = is_blank("T") | is_blank("TN") | is_blank("TX")
     hours = copies.groupBy("source_file", "NUM_POSTE", parse_reading_time("AAAAMMJJHH").alias("hour")).agg(
         F.sum("copies").alias("lines"), F.count("*").alias("distinct"), F.sum(F.when(missing, F.col("copies")).otherwise(0)).alias("missing")
