@@ -156,8 +156,9 @@ def data_quality_by_station(raw: DataFrame) -> DataFrame:
 
 def duplicate_station_hours(clean: DataFrame) -> DataFrame:
     """Station-hours read more than once; distinct t_c values among them (null and NaN one each)."""
+    timed = clean.where(F.col("timestamp").isNotNull()).select("station_id", "timestamp", "t_c")
     return (
-        clean.where(F.col("timestamp").isNotNull())
+        split_repeated(timed, ["station_id", "timestamp"])[1]
         .groupBy("station_id", "timestamp")
         .agg(
             F.count(F.lit(1)).alias("nb_lines"),

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from heatwatch.operators import cleaning, repeats
+from heatwatch.operators import cleaning, quality, repeats
 from heatwatch.operators.schema import RAW_SCHEMA
 
 
@@ -31,3 +31,17 @@ def test_copies_are_counted_nulls_included(spark):
     found = {(r.x, r.y): r.copies for r in repeats.counted_lines(rows).collect()}
     assert found == {("a", None): 2, (None, "a"): 1, ("b", "c"): 1, (None, None): 3}
     assert repeats.counted_lines(rows.limit(0)).count() == 0
+
+
+def test_station_hours_delivered_once_are_not_shuffled(spark):
+    raw = lines(spark, range(24)).withColumn("NOM_USUEL", F.col("QT")).localCheckpoint()
+    found = cleaning.latest_delivery_readings(raw)
+    assert found.count() == 24 and moved(found, F.col("station_name")) == 0
+
+
+def test_only_repeated_station_hours_are_returned(spark):
+    raw = lines(spark, range(24)).unionByName(lines(spark, [3, 4], 2)).unionByName(lines(spark, [4], 3, "21.0"))
+    found = quality.duplicate_station_hours(cleaning.normalize_readings(raw)).collect()
+    assert sorted((r.timestamp.hour, r.nb_lines, r.nb_distinct_t, r.conflicting) for r in found) == [(3, 2, 1, False), (4, 3, 2, True)]
+    latest = {r.timestamp.hour: r.t_c for r in cleaning.latest_delivery_readings(raw).collect()}
+    assert len(latest) == 24 and latest[3] == 20.0 and latest[4] == 21.0
