@@ -118,9 +118,8 @@ def publish_accepted_files(raw: DataFrame, folder: str) -> DataFrame:
 def data_quality_by_station(raw: DataFrame) -> DataFrame:
     """Per station: lines, shares of missing T, U and PMER, bad times and exactly repeated lines.
 
-    Lines are first grouped on all columns (one shuffle hashed on the whole line, which spreads
-    even the busiest station), counting copies; every figure is then a sum over distinct lines,
-    since copies share all flags.
+    Copies of a line are counted first; every figure is then a sum over distinct lines, since copies
+    share all flags.
     """
     flags = {
         "m_t": is_blank("T"),
@@ -128,8 +127,7 @@ def data_quality_by_station(raw: DataFrame) -> DataFrame:
         "m_pmer": is_blank("PMER"),
         "bad_time": parse_reading_time("AAAAMMJJHH").isNull(),
     }
-    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_line = distinct.select(
+    per_line = counted_lines(raw).select(
         F.col("NUM_POSTE").alias("station_id"),
         "copies",
         *[F.when(cond, F.col("copies")).otherwise(F.lit(0)).alias(k) for k, cond in flags.items()],
