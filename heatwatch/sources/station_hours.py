@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from heatwatch.functions.parsing import parse_decimal, parse_reading_time
 from heatwatch.operators.cleaning import LATEST_COLUMNS, delivery_order, has_temperatures
+from heatwatch.operators.repeats import split_repeated
 from heatwatch.operators.revisions import REVISED_COLUMNS, REVISED_MEASURES, valid_revisions
 from heatwatch.sources.upserts import replace_parts, touched_rows
 from heatwatch.sources.workspace import stored
@@ -45,9 +46,11 @@ def corrected_hours(revisions: DataFrame) -> DataFrame:
 
 def _combined(rows: DataFrame) -> DataFrame:
     order = F.when(F.col("delivery").isNotNull(), delivery_order("delivery."))
-    return rows.groupBy("station_id", "timestamp").agg(
+    single, others = split_repeated(rows, ["station_id", "timestamp"])
+    combined = others.groupBy("station_id", "timestamp").agg(
         F.max_by("delivery", order).alias("delivery"), *[F.max(c).alias(c) for c in CORRECTIONS.values()]
-    ).withColumn("year", F.year("timestamp"))
+    )
+    return single.unionByName(combined).withColumn("year", F.year("timestamp"))
 
 
 def merge(changes: DataFrame, table: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from heatwatch.operators import cleaning, quality, repeats
 from heatwatch.operators.schema import RAW_SCHEMA
+from heatwatch.sources import station_hours
 
 
 def lines(spark, hours, received=1, t="20.0"):
@@ -45,3 +46,9 @@ def test_only_repeated_station_hours_are_returned(spark):
     assert sorted((r.timestamp.hour, r.nb_lines, r.nb_distinct_t, r.conflicting) for r in found) == [(3, 2, 1, False), (4, 3, 2, True)]
     latest = {r.timestamp.hour: r.t_c for r in cleaning.latest_delivery_readings(raw).collect()}
     assert len(latest) == 24 and latest[3] == 20.0 and latest[4] == 21.0
+
+
+def test_merges_shuffle_no_station_hour_that_comes_once(spark):
+    raw = lines(spark, range(24)).withColumn("NOM_USUEL", F.col("QT")).localCheckpoint()
+    found = station_hours._combined(station_hours.delivered_hours(raw))
+    assert found.count() == 24 and moved(found, F.col("delivery.station_name")) == 0
