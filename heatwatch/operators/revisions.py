@@ -2,8 +2,7 @@
 
 A revision targets one measure of one station-hour. Per target the latest issued revision wins;
 the winners are pivoted into one row per station-hour and merged into the current readings with
-a left join. Both sides come out of aggregates keyed by (station_id, timestamp), so the join
-reuses their hash partitioning and adds no shuffle of its own.
+a left join on (station_id, timestamp).
 """
 
 from __future__ import annotations
