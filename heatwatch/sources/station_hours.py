@@ -46,7 +46,7 @@ def corrected_hours(revisions: DataFrame) -> DataFrame:
 
 def _combined(rows: DataFrame) -> DataFrame:
     order = F.when(F.col("delivery").isNotNull(), delivery_order("delivery."))
-    single, others = split_repeated(rows, ["station_id", "timestamp"])
+    single, others = split_repeated(rows.drop("year"), ["station_id", "timestamp"])
     combined = others.groupBy("station_id", "timestamp").agg(
         F.max_by("delivery", order).alias("delivery"), *[F.max(c).alias(c) for c in CORRECTIONS.values()]
     )
@@ -54,10 +54,13 @@ def _combined(rows: DataFrame) -> DataFrame:
 
 
 def merge(changes: DataFrame, table: str) -> DataFrame:
-    """Merge delivered_hours or corrected_hours into the table; returns the station-hours they touch."""
-    changes = stored(_combined(changes), "station-hours")
+    """Merge delivered_hours or corrected_hours into the table; returns the station-hours they touch, with repeats.
+
+    The changes are parsed once, and combined once: with each other and with what the table holds.
+    """
+    changes = stored(changes.withColumn("year", F.year("timestamp")), "station-hours")
     held = touched_rows(changes, table, "year")
-    replace_parts(changes if held is None else _combined(held.unionByName(changes).drop("year")), table, "year")
+    replace_parts(_combined(changes if held is None else held.unionByName(changes)), table, "year")
     return changes.select("station_id", "timestamp", "year")
 
 

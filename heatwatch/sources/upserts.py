@@ -2,7 +2,7 @@
 
 A change is first written whole beside the table, then put in place partition by partition. If the job
 ends in between, the next change finds the written copy and puts it in place first, so a stop never
-loses rows. One job at a time may change a table.
+loses rows. A new table holds none yet and is written at once. One job at a time may change a table.
 """
 
 from __future__ import annotations
@@ -41,6 +41,9 @@ def _finish_last_change(spark: SparkSession, table: str, part: str | None) -> No
 def replace_parts(rows: DataFrame, table: str, part: str | None = None) -> None:
     """Put rows in the place of the partitions they fall in; without part, of the whole table."""
     spark, copy = rows.sparkSession, f"{table}-changing"
+    if not exists(spark, table):
+        _put_in_place(rows, table, part)
+        return
     rows.write.mode("overwrite").parquet(copy)
     _put_in_place(spark.read.schema(rows.schema).parquet(copy), table, part)
     files, path = _file_system(spark, copy)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from heatwatch.operators import cleaning, quality, repeats
 from heatwatch.operators.schema import RAW_SCHEMA
 from heatwatch.sources import station_hours
+from heatwatch.sources.workspace import scratch_folder
 
 
 def lines(spark, hours, received=1, t="20.0"):
@@ -52,3 +53,20 @@ def test_merges_shuffle_no_station_hour_that_comes_once(spark):
     raw = lines(spark, range(24)).withColumn("NOM_USUEL", F.col("QT")).localCheckpoint()
     found = station_hours._combined(station_hours.delivered_hours(raw))
     assert found.count() == 24 and moved(found, F.col("delivery.station_name")) == 0
+
+
+def test_a_merge_reads_its_changes_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = scratch_folder(spark, "hours")
+    for received in (1, 2):
+        raw = lines(spark, [*range(24), 3], received)
+        station_hours.merge(station_hours.delivered_hours(raw.mapInArrow(counted, raw.schema)), table)
+        assert read.value == 25 * received
+    found = station_hours.latest_readings(spark, table).collect()
+    assert len(found) == 24 and {r.received_at.day for r in found} == {2}
