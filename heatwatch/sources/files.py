format_comparison: ingest delivered text once for both copies

Symptom: comparing the formats parsed the same CSV text three times, and each copy stored its own set of parsed readings first.
Evidence: over 4.5 million lines the query read 40.5 million rows; two stages parsed and stored the same 4.3 million readings, 37 s of task time each.
Fix: the readings are parsed and stored once, and the Parquet and Avro copies are both made from that. The csv figures still come from the text itself, so the comparison would show a loss in storing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2254 -> 1785 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 5.05 GB, longest task 56 -> 62 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 12315 -> 9669 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 41.32 -> 30.28 GB, longest task 166 -> 178 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 2391 -> 1788 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 5.05 GB, longest task 60 -> 59 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -108,48 +108,69 @@ def ingest_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return normalize_readings(with_declared_schema(read_delivered_csv(spark, path)))
 
 
-def _files(df: DataFrame, files: int | None) -> DataFrame:
+def store_readings(df: DataFrame) -> str:
+    """Store df as a compressed columnar copy, one part per task, in a new scratch folder; returns the folder."""
+    path = scratch_folder(df.sparkSession, "readings")
+    df.write.option("compression", PARQUET_CODEC).parquet(path)
+    return path
+
+
+def _files(df: DataFrame, files: int | None, stored: str | None = None) -> DataFrame:
     """Spread rows over `files` output files without narrowing the stages before the write.
 
     Parsing and cleaning run in as many tasks as the input has and store a compressed columnar copy, of
     which each output file takes whole parts: far fewer bytes than the rows themselves, were they sent to
     `files` tasks. Only a copy in fewer parts than `files` is dealt out row by row. None writes one file per task.
+    `stored` is the folder in which store_readings has put df already.
     """
     if files is None:
         return df
-    path = scratch_folder(df.sparkSession, "readings")
-    df.write.option("compression", PARQUET_CODEC).parquet(path)
-    parts = _whole_file_reader(df.sparkSession).read.schema(df.schema).parquet(path)
+    parts = _whole_file_reader(df.sparkSession).read.schema(df.schema).parquet(stored or store_readings(df))
     return parts.coalesce(files) if len(parts.inputFiles()) >= files else parts.repartition(files)
 
 
-def write_parquet(df: DataFrame, path: str, files: int | None = PARQUET_FILES) -> None:
+def write_parquet(df: DataFrame, path: str, files: int | None = PARQUET_FILES, stored: str | None = None) -> None:
     """Replace the folder's contents with df as zstd Parquet in `files` files."""
-    _files(df, files).write.mode("overwrite").option("compression", PARQUET_CODEC).parquet(path)
+    _files(df, files, stored).write.mode("overwrite").option("compression", PARQUET_CODEC).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_avro(df: DataFrame, path: str, files: int | None = AVRO_FILES) -> None:
+def write_avro(df: DataFrame, path: str, files: int | None = AVRO_FILES, stored: str | None = None) -> None:
     """Replace the folder's contents with df as Avro (default codec) in `files` files."""
-    _files(df, files).write.mode("overwrite").format(AVRO_FORMAT).save(path)
+    _files(df, files, stored).write.mode("overwrite").format(AVRO_FORMAT).save(path)
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format(AVRO_FORMAT).load(path)
 
 
-def convert_to_parquet(spark: SparkSession, csv_path: str | list[str], out_path: str, files: int | None = PARQUET_FILES) -> DataFrame:
-    """Ingest delivered files, store the clean readings as Parquet and return the copy read back."""
-    write_parquet(ingest_csv(spark, csv_path), out_path, files)
+def _ingested(spark: SparkSession, csv_path: str | list[str], stored: str | None) -> DataFrame:
+    return spark.read.schema(CLEAN_SCHEMA).parquet(stored) if stored else ingest_csv(spark, csv_path)
+
+
+def convert_to_parquet(
+    spark: SparkSession, csv_path: str | list[str], out_path: str, files: int | None = PARQUET_FILES, stored: str | None = None
+) -> DataFrame:
+    """Ingest delivered files, store the clean readings as Parquet and return the copy read back.
+
+    For several copies of the same files, ingest them once and give as `stored` where store_readings
+    has put the result: the text is then not read again.
+    """
+    write_parquet(_ingested(spark, csv_path, stored), out_path, files, stored)
     return read_parquet(spark, out_path)
 
 
-def convert_to_avro(spark: SparkSession, csv_path: str | list[str], out_path: str, files: int | None = AVRO_FILES) -> DataFrame:
-    """Ingest delivered files, store the clean readings as Avro and return the copy read back."""
-    write_avro(ingest_csv(spark, csv_path), out_path, files)
+def convert_to_avro(
+    spark: SparkSession, csv_path: str | list[str], out_path: str, files: int | None = AVRO_FILES, stored: str | None = None
+) -> DataFrame:
+    """Ingest delivered files, store the clean readings as Avro and return the copy read back.
+
+    `stored` as in convert_to_parquet.
+    """
+    write_avro(_ingested(spark, csv_path, stored), out_path, files, stored)
     return read_avro(spark, out_path)
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from heatwatch.operators.schema import REQUIRED_RAW_COLUMNS
 from heatwatch.sources import files
+from heatwatch.sources.workspace import scratch_folder
 
 # Made-up delivery lines for the test: other measures sit between the required columns.
 HEADER = "NUM_POSTE;NOM_USUEL;LAT;LON;ALTI;AAAAMMJJHH;RR1;QRR1;T;QT;TN;QTN;TX;QTX"
@@ -93,3 +94,16 @@ def test_each_file_is_bound_by_its_own_header(spark):
     write_gz(folder, "H_b.csv.gz", swapped + ";EXTRA", ["13000001;ALPHA;43.4;5.2;9;2024080115;0.0;1;20.0;1;30.0;1;31.0;1;x"])
     found = {r["hour"]: (r["t_c"], r["tn_c"], r["tx_c"]) for r in files.ingest_csv(spark, folder + "/*.csv.gz").collect()}
     assert found == {14: (36.5, 35.1, 36.9), 15: (30.0, 20.0, 31.0)}
+
+
+def test_copies_of_stored_readings_equal_ingested_ones(spark):
+    """Malformed and missing values and repeated lines included."""
+    folder = tempfile.mkdtemp(prefix="csv-")
+    write_gz(folder, "H_a.csv.gz", HEADER, LINES_A + LINES_A[:1] + ["", LINES_B[2], LINES_B[3], ";" * 8 + "NaN;;1;;1;"])
+    write_gz(folder, "H_b.csv.gz", HEADER, [])
+    want = sorted(map(str, files.ingest_csv(spark, folder).collect()))
+    stored = files.store_readings(files.ingest_csv(spark, folder))
+    for convert, count in ((files.convert_to_parquet, 4), (files.convert_to_avro, 8), (files.convert_to_avro, 1)):
+        copy = convert(spark, folder, scratch_folder(spark, "copy"), count, stored)
+        assert sorted(map(str, copy.collect())) == want and len(want) == 7
+        assert len(copy.inputFiles()) <= count
