@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import tempfile
+from urllib.parse import unquote
 
 import pytest
 
@@ -87,6 +88,24 @@ def test_headers_are_read_once_per_file(spark):
     assert files.read_delivered_csv(spark, folder).count() == 150_000
 
 
+def test_headers_are_read_without_a_pass_over_the_files(spark):
+    """Made-up files: blank lines first, a byte-order mark, other line ends, no line, no byte, and signs that a URL escapes."""
+    folder = tempfile.mkdtemp(prefix="csv-")
+    plain = {"a b+c%20é.csv": b"A;B\n1;2\n", "bom.csv": b"\xef\xbb\xbfA;B\n", "cr.csv": b"\n \r\nA;B\r\n1;2\r\n", "blank.csv": b"\n \n", "none.csv": b"", "none.csv.gz": b""}
+    for name, content in plain.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(content)
+    write_gz(folder, "other.csv.gz", "B;A", ["2;1"])
+    write_gz(folder, "same.csv.gz", "A;B", ["1;2"])
+    spark.sparkContext.setJobGroup("headers", "headers")
+    try:
+        found = {h.value: sorted(os.path.basename(unquote(f)) for f in h.files) for h in files.delivered_headers(spark, folder).collect()}
+        assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("headers")) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {None: ["blank.csv"], "A;B": ["a b+c%20é.csv", "bom.csv", "cr.csv", "same.csv.gz"], "B;A": ["other.csv.gz"]}
+
+
 def test_each_file_is_bound_by_its_own_header(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     write_gz(folder, "H_a.csv.gz", HEADER, LINES_A[:1])
